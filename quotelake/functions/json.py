@@ -80,3 +80,31 @@ def encode_json(fields: list[str]) -> Column:
     Doubles are written in their shortest round-trip form.
     """
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FLOAT_KINDS = ("FLOAT", "DOUBLE")
+
+
+def json_value(doc: Column, path: str) -> Column:
+    """The VARIANT found at ``path`` in a parsed document, NULL when absent."""
+    return F.try_variant_get(doc, path, "variant")
+
+
+def json_number(value: Column, integer: bool = False) -> Column:
+    """A JSON number held in a VARIANT as DOUBLE (or BIGINT when ``integer``).
+
+    Anything else (strings, including quoted numbers, objects, arrays, JSON null, or a
+    fraction where an integer is wanted) gives NULL rather than a cast.
+    """
+    kind = F.schema_of_variant(value)
+    if integer:
+        ok = kind.isin(*_INTEGER_KINDS)
+    else:
+        ok = kind.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
+    return F.when(ok, F.try_variant_get(value, "$", "bigint" if integer else "double"))
+
+
+def is_json_object(value: Column) -> Column:
+    """True when a VARIANT holds a JSON object."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
