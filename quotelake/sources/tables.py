@@ -63,3 +63,11 @@ def bronze_objects(spark: SparkSession, root: str) -> DataFrame:
 def api_responses(spark: SparkSession, root: str) -> DataFrame:
     """Vendor HTTP replies as captured by the poller."""
     return read_table(spark, root, API_RESPONSES)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one input table as a file stream: files added later arrive as new micro-batches."""
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
