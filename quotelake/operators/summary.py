@@ -113,3 +113,81 @@ def refresh_summary(stored: DataFrame, history: DataFrame, touched: DataFrame, i
     fresh = summarize(rows.drop("_td"))
     kept = stored.join(t, (stored[instrument] == t["_i"]) & stored["trade_date"].eqNullSafe(t["_d"]), "left_anti")
     return kept.unionByName(fresh)
+
+
+# Mergeable per-day state: the daily summary plus what merging needs. The open and
+# close quotes are kept as (market time, poll time, price) structs, so that two states
+# of one day combine by taking the smaller and larger struct.
+FIRST_QUOTE, LAST_QUOTE = "first_quote", "last_quote"
+
+
+def stock_day_state(history: DataFrame) -> DataFrame:
+    """Mergeable per (symbol, UTC market day) state of some history rows."""
+    quote = F.struct("market_timestamp", "fetched_at", "current_price")
+    rows = history.withColumn("trade_date", utc_date("market_timestamp"))
+    return rows.groupBy("symbol", "trade_date").agg(
+        *_moments("current_price"),
+        F.min("day_low").alias("low"),
+        F.max("day_high").alias("high"),
+        F.min(quote).alias(FIRST_QUOTE),
+        F.max(quote).alias(LAST_QUOTE),
+    )
+
+
+def crypto_day_state(history: DataFrame) -> DataFrame:
+    """Mergeable per (crypto, UTC day) state of some history rows (the daily summary itself)."""
+    return crypto_daily_summary(history)
+
+
+def _merge_extras(stock: bool) -> list:
+    if stock:
+        return [
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.min(FIRST_QUOTE).alias(FIRST_QUOTE),
+            F.max(LAST_QUOTE).alias(LAST_QUOTE),
+        ]
+    return [F.max("last_update").alias("last_update")]
+
+
+def merge_day_states(states: DataFrame, instrument: str) -> DataFrame:
+    """Combine several states of the same (instrument, day) into one.
+
+    Counts add, means combine weighted by count, and ``m2`` adds each part's squared
+    distance to the combined mean times its count (the parallel-variance rule). Groups
+    hold one row per merged part, so the window is tiny.
+    """
+    w = Window.partitionBy(instrument, "trade_date")
+    overall = F.sum(F.col("n") * F.col("mean_price")).over(w) / F.sum("n").over(w)
+    parts = states.withColumn("_overall", overall).withColumn(
+        "_m2", F.col("m2") + F.col("n") * (F.col("mean_price") - F.col("_overall")) ** 2
+    )
+    extra = _merge_extras(FIRST_QUOTE in states.columns)
+    return parts.groupBy(instrument, "trade_date").agg(
+        F.sum("n").alias("n"),
+        F.first("_overall").alias("mean_price"),
+        F.sum("_m2").alias("m2"),
+        *extra,
+    )
+
+
+def stock_summary_view(state: DataFrame) -> DataFrame:
+    """The daily summary columns of a stock day state (no open or close for the NULL day)."""
+    has_day = F.col("trade_date").isNotNull()
+    return state.select(
+        "symbol", "trade_date", "n", "mean_price", "m2", "low", "high",
+        F.when(has_day, F.col(f"{FIRST_QUOTE}.current_price")).alias("open_price"),
+        F.when(has_day, F.col(f"{LAST_QUOTE}.current_price")).alias("close_price"),
+    )
+
+
+def ranked_candles(view: DataFrame, touched: DataFrame, days: int) -> DataFrame:
+    """Candles of the touched (symbol, day) pairs that are among their symbol's ``days`` latest.
+
+    Only the touched symbols' summary rows are ranked; a window over one symbol's days
+    is bounded by the calendar.
+    """
+    dated = view.where(F.col("trade_date").isNotNull()).join(touched.select("symbol").distinct(), "symbol", "left_semi")
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    ranked = dated.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= days).drop("_rank")
+    return candles_from_summary(ranked.join(touched, ["symbol", "trade_date"], "left_semi"))

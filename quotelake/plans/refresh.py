@@ -11,8 +11,6 @@ The two feeds share nothing and may run one after the other or at the same time.
 
 from __future__ import annotations
 
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +20,13 @@ from pyspark.sql import types as T
 from quotelake import schemas
 from quotelake.functions.paths import CRYPTO_FEED, STOCK_FEED
 from quotelake.operators import history
-from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY, HistoryTable, load_history, read_history, refresh_gold
+from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY, apply_batch, read_history
 from quotelake.sources import bronze, tables
 from quotelake.sources.store import QuoteStore, fresh_store
 
-RUN = "run_id"
-EXTRACT_SCHEMA = T.StructType(schemas.BRONZE_OBJECT.fields + [T.StructField(RUN, T.StringType())])
-RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.StringType()), T.StructField("finished_at", T.TimestampType())])
+RUN = "run"
+EXTRACT_SCHEMA = T.StructType(schemas.BRONZE_OBJECT.fields + [T.StructField(RUN, T.LongType())])
+RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.LongType()), T.StructField("finished_at", T.TimestampType())])
 COUNT_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("row_count", T.LongType())])
 
 FEEDS = {
@@ -41,44 +39,44 @@ def _staged_schema(feed: str) -> T.StructType:
     staged = FEEDS[feed][3]
     fields = [T.StructField("object_key", T.StringType()), T.StructField("version", T.LongType())]
     fields += [f for f in staged.fields if f.name != "seq"]
-    return T.StructType(fields + [T.StructField(RUN, T.StringType())])
+    return T.StructType(fields + [T.StructField(RUN, T.LongType())])
 
 
-def _new_run_id() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _open_run(store: QuoteStore, objects: DataFrame, feed: str) -> int | None:
+    """The run number to process: an unfinished earlier run, else a new extraction (None if empty).
 
-
-def _open_run(store: QuoteStore, objects: DataFrame, feed: str) -> str | None:
-    """The run id to process: an unfinished earlier run, else a new extraction (None if empty)."""
+    Run numbers increase by one per extraction; the journal and the run markers are
+    tiny (one row per run), so reading their run lists is cheap.
+    """
     journal, markers = f"{feed}_extract", f"{feed}_runs"
     extracted = store.read_appended(journal, EXTRACT_SCHEMA)
     finished = store.read_appended(markers, RUNS_SCHEMA)
-    pending = [r[0] for r in extracted.select(RUN).distinct().join(finished, RUN, "left_anti").collect()]
+    runs = [r[0] for r in extracted.select(RUN).distinct().collect()]
+    done = {r[0] for r in finished.select(RUN).collect()}
+    pending = [r for r in runs if r not in done]
     if pending:
-        return max(pending)
+        return min(pending)
+    run = max(runs + list(done) + [0]) + 1
     fresh = bronze.new_objects(objects, feed, extracted.select("object_key"))
-    run_id = _new_run_id()
-    store.append(journal, fresh.withColumn(RUN, F.lit(run_id)), partition_by=[RUN])
-    written = store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run_id)
-    return None if written.isEmpty() else run_id
+    store.append(journal, fresh.withColumn(RUN, F.lit(run).cast("long")), partition_by=[RUN])
+    written = store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run)
+    return None if written.isEmpty() else run
 
 
 def refresh_feed(store: QuoteStore, objects: DataFrame, feed: str) -> DataFrame:
-    """One scheduled run for ``feed``; returns the row count of every table it writes."""
+    """Scheduled runs for ``feed`` until none is pending; returns each written table's row count."""
     spark = store.spark
     hist, staging, quarantine, _ = FEEDS[feed]
-    run_id = _open_run(store, objects, feed)
-    if run_id is not None:
-        batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run_id).drop(RUN)
+    while (run := _open_run(store, objects, feed)) is not None:
+        batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
         staged = bronze.staged_quotes(batch, feed)
-        store.overwrite_partitions(staging, staged.withColumn(RUN, F.lit(run_id)), [RUN])
+        store.overwrite_partitions(staging, staged.withColumn(RUN, F.lit(run).cast("long")), [RUN])
         rejects = bronze.rejected_objects(batch, feed)
-        store.overwrite_partitions(quarantine, rejects.withColumn(RUN, F.lit(run_id)), [RUN])
-        this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run_id)
+        store.overwrite_partitions(quarantine, rejects.withColumn(RUN, F.lit(run).cast("long")), [RUN])
+        this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
         build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
-        load_history(store, hist, build(this_run, arrival="version"))
-        refresh_gold(store, hist)
-        marker = spark.createDataFrame([(run_id,)], "run_id string").withColumn("finished_at", F.current_timestamp())
+        apply_batch(store, hist, build(this_run, arrival="version"), run)
+        marker = spark.createDataFrame([(run,)], "run long").withColumn("finished_at", F.current_timestamp())
         store.append(f"{feed}_runs", marker)
     return table_counts(store, feed)
 

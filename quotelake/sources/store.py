@@ -101,6 +101,18 @@ class QuoteStore:
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}")
         return version
 
+    # Write-once folders (one per batch), committed by Spark's _SUCCESS marker.
+    def is_committed(self, name: str) -> bool:
+        return self._exists(f"{self.path(name)}/{_COMMITTED}")
+
+    def write_once(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` to folder ``name`` unless a committed copy is already there."""
+        if not self.is_committed(name):
+            df.write.mode("overwrite").parquet(self.path(name))
+
+    def read_folder(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     # Append tables.
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """All rows appended so far, or an empty table with ``schema``."""

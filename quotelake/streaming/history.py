@@ -18,22 +18,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake import schemas
-from quotelake.functions import utc_date
 from quotelake.functions.paths import CRYPTO_FEED, STOCK_FEED
 from quotelake.operators import clean, gold, history, summary
 from quotelake.plans.maintain import (
     CRYPTO_HISTORY,
+    DAILY_CANDLES,
+    STOCK_CANDLES_SCHEMA,
     STOCK_HISTORY,
+    apply_batch,
     load_history,
+    read_day_state,
     read_history,
-    refresh_gold,
-    upsert_snapshot,
 )
 from quotelake.sources.store import QuoteStore
 
-SUMMARY = "stock_daily_summary"
-DAILY_CANDLES = "stream_daily_candles"
 BATCH = "batch_id"
 
 
@@ -41,10 +39,9 @@ BATCH = "batch_id"
 class HistoryBatchWriter:
     """The ``foreachBatch`` body for one feed.
 
-    ``gold`` refreshes the feed's dashboard tables from the whole history after every
-    batch. ``daily`` (stocks only) keeps the per-day summary current by recomputing the
-    (symbol, market day) pairs the batch touches, and upserts those days' candles into
-    a stored candle table.
+    ``gold`` keeps the feed's dashboard tables current after every batch, from the
+    stored day and latest-row state. ``daily`` (stocks only) also upserts every
+    touched day's candle into a stored candle table without the recent-days cut.
     """
 
     store: QuoteStore
@@ -65,30 +62,15 @@ class HistoryBatchWriter:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         if self.feed == STOCK_FEED:
-            rejects, staged = clean.stock_rejects(batch), clean.stage_stocks(batch)
-            candidates = history.silver_stocks(staged)
+            rejects, candidates = clean.stock_rejects(batch), history.silver_stocks(clean.stage_stocks(batch))
         else:
-            rejects, staged = clean.crypto_rejects(batch), clean.stage_crypto(batch)
-            candidates = history.silver_crypto(staged)
+            rejects, candidates = clean.crypto_rejects(batch), history.silver_crypto(clean.stage_crypto(batch))
         self.store.overwrite_partitions(f"{self.feed}_stream_quarantine",
                                         rejects.withColumn(BATCH, F.lit(batch_id)), [BATCH])
-        load_history(self.store, self.table, candidates)
-        if self.gold:
-            refresh_gold(self.store, self.table)
-        if self.daily:
-            touched = candidates.select("symbol", utc_date("market_timestamp").alias("trade_date")).distinct()
-            self._refresh_days(touched)
-
-    def _refresh_days(self, touched: DataFrame) -> None:
-        stored = self.store.read_snapshot(SUMMARY, schemas.STOCK_DAILY_SUMMARY)
-        hist = read_history(self.store, STOCK_HISTORY)
-        refreshed = summary.refresh_summary(stored, hist, touched, "symbol", "market_timestamp",
-                                            summary.stock_daily_summary)
-        self.store.replace(SUMMARY, refreshed)
-        days = self.store.read_snapshot(SUMMARY, schemas.STOCK_DAILY_SUMMARY).join(
-            touched.where(F.col("trade_date").isNotNull()), ["symbol", "trade_date"], "left_semi")
-        upsert_snapshot(self.store, DAILY_CANDLES, summary.candles_from_summary(days),
-                        ("symbol", "candle_time"), schemas.STOCK_CANDLES)
+        if self.gold or self.daily:
+            apply_batch(self.store, self.table, candidates, batch_id, daily_candles=self.daily)
+        else:
+            load_history(self.store, self.table, candidates)
 
 
 def run_to_end(stream: DataFrame, writer, checkpoint: str) -> None:
@@ -116,13 +98,13 @@ def stored_gold(store: QuoteStore, name: str) -> DataFrame:
 
 
 def recent_candles_from_summary(store: QuoteStore) -> DataFrame:
-    """The 12-latest-days candle snapshot derived from the stored daily summary."""
-    stored = store.read_snapshot(SUMMARY, schemas.STOCK_DAILY_SUMMARY)
-    return gold.recent_candles(summary.candles_from_summary(stored))
+    """The 12-latest-days candle snapshot derived from the stored day state."""
+    view = summary.stock_summary_view(read_day_state(store, STOCK_HISTORY))
+    return gold.recent_candles(summary.candles_from_summary(view))
 
 
 def daily_candles(store: QuoteStore) -> DataFrame:
-    return store.read_snapshot(DAILY_CANDLES, schemas.STOCK_CANDLES)
+    return store.read_snapshot(DAILY_CANDLES, STOCK_CANDLES_SCHEMA)
 
 
 __all__ = ["CRYPTO_FEED", "STOCK_FEED", "HistoryBatchWriter", "run_to_end"]

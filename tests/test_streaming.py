@@ -53,6 +53,10 @@ def test_history_is_the_same_for_any_batches_and_restarts(spark, root, scratch_d
     assert_same_rows(got, expected, list(history.silver_stocks(spark, root).columns))
     kpi = sh.stored_gold(store, "gold_stocks_kpi")
     assert_same_rows(spark_rows(kpi), spark_rows(dashboards.stock_kpi(spark, root)), kpi.columns)
+    # The stored treemap also keeps stale rows of symbols absent on the newest latest day.
+    snapshot = dashboards.stock_treemap(spark, root)
+    treemap = sh.stored_gold(store, "gold_stocks_treemap").join(snapshot.select("symbol"), "symbol", "left_semi")
+    assert_same_rows(spark_rows(treemap), spark_rows(snapshot), treemap.columns)
     candles = sh.daily_candles(store)
     assert_same_rows(spark_rows(candles), spark_rows(dashboards.stock_candle_history(spark, root)), candles.columns)
     recent = sh.recent_candles_from_summary(store)
@@ -83,3 +87,24 @@ def test_landing_keeps_every_record_once(spark, root, scratch_dir):
     assert landed.select("partition", "offset").distinct().count() == records.count()
     assert landed.where("object_key like 'stocks/UNKNOWN/%'").count() >= 0
     assert landed.where("not (object_key like 'stocks/%/%.json')").count() == 0
+
+
+def test_interrupted_batch_is_resumed_exactly(spark, root, scratch_dir):
+    from quotelake.operators import clean
+    from quotelake.operators import history as ops
+    from quotelake.plans import maintain
+
+    store = QuoteStore(spark, str(scratch_dir / "resume"))
+    table = maintain.STOCK_HISTORY
+    candidates = ops.silver_stocks(clean.stage_stocks(tables.stock_ticks(spark, root)))
+    # The first attempt stops after the change log and the history append.
+    changes, fresh = maintain.write_changes(store, table, candidates, 7)
+    maintain.append_changes(store, table, changes, fresh)
+    maintain.apply_batch(store, table, candidates, 7)
+    maintain.apply_batch(store, table, candidates, 7)
+    for name, job in [("gold_stocks_kpi", dashboards.stock_kpi), ("gold_stocks_treemap", dashboards.stock_treemap),
+                      ("gold_stocks_candles", dashboards.stock_candles)]:
+        got = sh.stored_gold(store, name)
+        assert_same_rows(spark_rows(got), spark_rows(job(spark, root)), got.columns)
+    assert_same_rows(spark_rows(sh.stored_history(store, STOCK_FEED)), spark_rows(history.silver_stocks(spark, root)),
+                     list(table.schema.fieldNames()))
