@@ -10,11 +10,28 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose result equals another job's, so they share its statement: streaming and
+# stored-table jobs that end where the batch dataset does.
+SAME_RESULT = {
+    "stream_silver_stocks": "silver_stocks",
+    "stream_silver_crypto": "silver_crypto",
+    "stream_refresh_stocks": "stock_kpi",
+    "stream_refresh_crypto": "crypto_kpi",
+    "stream_late_quotes": "stock_candles",
+    "stream_daily_candles": "stock_candle_history",
+    "store_stock_kpi": "stock_kpi",
+    "store_crypto_kpi": "crypto_kpi",
+    "merge_daily_summaries": "stock_volatility",
+}
+
+
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of job ``name`` over the input tables."""
+    name = SAME_RESULT.get(name, name)
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     """Names of the jobs that have a plain-SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    own = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted(own + list(SAME_RESULT))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 TABLES = ("stock_ticks", "coin_ticks", "quote_topic", "bronze_objects", "api_responses")
 
 
 def duck(root: Path) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every input table of ``root`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -20,36 +21,18 @@ def duck(root: Path) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) and False else v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (bytes, bytearray)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(None if (isinstance(x, float) and math.isnan(x) and False) or x is pd.NaT else _norm(x) for x in rec))
-    return out
-
-
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        if isinstance(a, float) and math.isnan(a):
-            return isinstance(b, float) and math.isnan(b)
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
+        if math.isnan(float(a)) or math.isnan(float(b)):
+            return math.isnan(float(a)) and math.isnan(float(b))
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     return a == b
 
 
@@ -57,23 +40,18 @@ def _sort_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], columns: list[str], rel=1e-9) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], columns: list[str], rel: float = 1e-9) -> None:
+    """Same multiset of rows, doubles equal within ``rel``."""
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a = sorted(actual, key=_sort_key)
-    e = sorted(expected, key=_sort_key)
-    for ra, re_ in zip(a, e):
+    for ra, re_ in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         for c, x, y in zip(columns, ra, re_):
-            assert _close(x, y, rel=rel), f"{c}: {x!r} != {y!r} in {ra} vs {re_}"
+            assert _close(x, y, rel), f"{c}: {x!r} != {y!r} in {ra} vs {re_}"
 
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def null_nans(rows: list[tuple]) -> list[tuple]:
-    return [tuple(None if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rows]
-
-
 def duck_rows(con, sql: str) -> tuple[list[tuple], list[str]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
