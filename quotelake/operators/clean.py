@@ -60,13 +60,19 @@ def crypto_reason() -> Column:
     return history_reason("usd", "last_updated_at", "crypto")
 
 
+def stageable(price: str, time: str) -> Column:
+    """Staging test as plain conjuncts, so that the null tests reach the Parquet scan."""
+    p, t = F.col(price), F.col(time)
+    return p.isNotNull() & t.isNotNull() & ~F.isnan(p) & (p != 0) & (t != 0)
+
+
 def stage_stocks(messages: DataFrame, carry: Sequence[str] = ("seq",)) -> DataFrame:
     """Stock messages with a usable price ``c`` and poll time, renamed and time-converted.
 
     Negative prices pass; ``symbol`` and ``t`` are not checked here. Every kept message
     gives one row, repeats included. ``carry`` columns (the arrival order) lead.
     """
-    kept = messages.where(staging_reason("c", "fetched_at").isNull())
+    kept = messages.where(stageable("c", "fetched_at"))
     return kept.select(
         *carry,
         "symbol",
@@ -78,7 +84,7 @@ def stage_stocks(messages: DataFrame, carry: Sequence[str] = ("seq",)) -> DataFr
 
 def stage_crypto(messages: DataFrame, carry: Sequence[str] = ("seq",)) -> DataFrame:
     """Coin messages with a usable ``usd`` price and update time, time-converted, unrounded."""
-    kept = messages.where(staging_reason("usd", "last_updated_at").isNull())
+    kept = messages.where(stageable("usd", "last_updated_at"))
     return kept.select(
         *carry,
         "crypto",
