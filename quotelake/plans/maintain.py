@@ -24,6 +24,7 @@ days), not with the history.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -197,6 +198,13 @@ def merge_latest(store: QuoteStore, table: HistoryTable, changes: DataFrame) ->
     return newest
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
+
+
 def apply_batch(store: QuoteStore, table: HistoryTable, candidates: DataFrame, batch: int,
                 daily_candles: bool = False) -> None:
     """Apply one batch of candidate rows through history, state and dashboard tables."""
@@ -208,18 +216,20 @@ def apply_batch(store: QuoteStore, table: HistoryTable, candidates: DataFrame, b
     newest = merge_latest(store, table, changes.drop(DAY))
     state = read_day_state(store, table).drop(THROUGH)
     kpi, treemap = table.gold[0], table.gold[1]
-    upsert_snapshot(store, kpi.name, kpi.compute(newest), kpi.keys, kpi.schema)
+    steps = [lambda: upsert_snapshot(store, kpi.name, kpi.compute(newest), kpi.keys, kpi.schema)]
     if _is_stock(table):
         view = summary.stock_summary_view(state)
-        upsert_snapshot(store, treemap.name, summary.treemap_from_summary(view, "symbol"), treemap.keys,
-                        treemap.schema)
         candles = table.gold[2]
-        upsert_snapshot(store, candles.name, summary.ranked_candles(view, touched, gold.RECENT_DAYS),
-                        candles.keys, candles.schema)
+        steps.append(lambda: upsert_snapshot(store, treemap.name, summary.treemap_from_summary(view, "symbol"),
+                                             treemap.keys, treemap.schema))
+        steps.append(lambda: upsert_snapshot(store, candles.name,
+                                             summary.ranked_candles(view, touched, gold.RECENT_DAYS),
+                                             candles.keys, candles.schema))
         if daily_candles:
             days = view.join(touched.where(F.col("trade_date").isNotNull()), ["symbol", "trade_date"], "left_semi")
-            upsert_snapshot(store, DAILY_CANDLES, summary.candles_from_summary(days), ("symbol", "candle_time"),
-                            schemas.STOCK_CANDLES)
+            steps.append(lambda: upsert_snapshot(store, DAILY_CANDLES, summary.candles_from_summary(days),
+                                                 ("symbol", "candle_time"), schemas.STOCK_CANDLES))
     else:
-        upsert_snapshot(store, treemap.name, summary.treemap_from_summary(state, "crypto"), treemap.keys,
-                        treemap.schema)
+        steps.append(lambda: upsert_snapshot(store, treemap.name, summary.treemap_from_summary(state, "crypto"),
+                                             treemap.keys, treemap.schema))
+    run_together(*steps)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from quotelake import schemas
 from quotelake.functions.paths import CRYPTO_FEED, STOCK_FEED
 from quotelake.operators import history
-from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY, apply_batch, read_history
+from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY, apply_batch, read_history, run_together
 from quotelake.sources import bronze, tables
 from quotelake.sources.store import QuoteStore, fresh_store
 
@@ -69,10 +70,13 @@ def refresh_feed(store: QuoteStore, objects: DataFrame, feed: str) -> DataFrame:
     hist, staging, quarantine, _ = FEEDS[feed]
     while (run := _open_run(store, objects, feed)) is not None:
         batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
-        staged = bronze.staged_quotes(batch, feed)
-        store.overwrite_partitions(staging, staged.withColumn(RUN, F.lit(run).cast("long")), [RUN])
-        rejects = bronze.rejected_objects(batch, feed)
-        store.overwrite_partitions(quarantine, rejects.withColumn(RUN, F.lit(run).cast("long")), [RUN])
+        decoded = bronze.decoded_objects(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
+        tag = F.lit(run).cast("long")
+        staged = bronze.staged_quotes(batch, feed, decoded).withColumn(RUN, tag)
+        rejects = bronze.rejected_objects(batch, feed, decoded).withColumn(RUN, tag)
+        run_together(lambda: store.overwrite_partitions(staging, staged, [RUN]),
+                     lambda: store.overwrite_partitions(quarantine, rejects, [RUN]))
+        decoded.unpersist()
         this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
         build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
         apply_batch(store, hist, build(this_run, arrival="version"), run)

@@ -56,32 +56,30 @@ def keys_first_written_before(objects: DataFrame, feed: str, cutoff: Column) ->
     return firsts.where(F.col("first_written") < cutoff).select("object_key")
 
 
-def decode_objects(current: DataFrame, feed: str) -> DataFrame:
-    """Feed objects with the decoded message fields and the reason they cannot be used.
-
-    ``reject_reason`` names the first problem: undecodable body, then the feed's
-    history checks (price, time, instrument id). It is NULL for a usable quote.
-    """
-    decoded = decode_json(feed_objects(current, feed), "body", FEED_SCHEMAS[feed])
-    return decoded.withColumn(REASON, F.coalesce(F.col(REASON), FEED_REASON[feed]()))
+def decoded_objects(current: DataFrame, feed: str) -> DataFrame:
+    """Feed objects with the decoded message fields and ``reject_reason`` (decoding only)."""
+    return decode_json(feed_objects(current, feed), "body", FEED_SCHEMAS[feed])
 
 
-def staged_quotes(current: DataFrame, feed: str) -> DataFrame:
+def staged_quotes(current: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
     """Decoded objects with a usable price and time, staged with ``object_key`` and ``version``.
 
     The instrument id is taken from the body, not the key, and is not required here.
+    ``decoded`` may pass in an already decoded (for instance cached) copy of ``current``.
     """
-    decoded = decode_json(feed_objects(current, feed), "body", FEED_SCHEMAS[feed])
+    decoded = decoded if decoded is not None else decoded_objects(current, feed)
     messages = decoded.where(F.col(REASON).isNull())
     if feed == STOCK_FEED:
         return clean.stage_stocks(messages, carry=("object_key", "version"))
     return clean.stage_crypto(messages, carry=("object_key", "version"))
 
 
-def rejected_objects(current: DataFrame, feed: str) -> DataFrame:
+def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
     """Current quote objects of ``feed`` that cannot enter the history, with a reason."""
+    decoded = decoded if decoded is not None else decoded_objects(current, feed)
+    checked = decoded.withColumn(REASON, F.coalesce(F.col(REASON), FEED_REASON[feed]()))
     return (
-        decode_objects(current, feed)
+        checked
         .where(F.col(REASON).isNotNull())
         .select("object_key", "version", "body", F.col(REASON).alias("reason"))
     )

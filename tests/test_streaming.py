@@ -108,3 +108,50 @@ def test_interrupted_batch_is_resumed_exactly(spark, root, scratch_dir):
         assert_same_rows(spark_rows(got), spark_rows(job(spark, root)), got.columns)
     assert_same_rows(spark_rows(sh.stored_history(store, STOCK_FEED)), spark_rows(history.silver_stocks(spark, root)),
                      list(table.schema.fieldNames()))
+
+
+def test_topic_kpi_matches_python(spark, data_dir, scratch_dir):
+    from tests.brute import STOCK_FIELDS, decode_strict, read_rows
+
+    root = data_dir / "sf0.01"
+    best = {}
+    for r in read_rows(root / "quote_topic.parquet"):
+        if r["topic"] != "stocks-quotes":
+            continue
+        m = decode_strict(r["value"], STOCK_FIELDS)
+        if m is None:
+            continue
+        msg = dict(zip(STOCK_FIELDS, m))
+        if msg["c"] in (None, 0) or msg["fetched_at"] in (None, 0) or msg["symbol"] is None:
+            continue
+        rank = (msg["fetched_at"], -r["timestamp"].timestamp(), -r["partition"], -r["offset"])
+        if msg["symbol"] not in best or rank > best[msg["symbol"]][0]:
+            dp = None if msg["dp"] is None else (round(msg["dp"] * 1e4) / 1e4 or 0.0)
+            best[msg["symbol"]] = (rank, (msg["symbol"], msg["c"], msg["d"], dp))
+    got = streams.stream_topic_kpi(spark, str(root), store_root=str(scratch_dir / "tk"))
+    assert_same_rows(spark_rows(got), [v for _, v in best.values()], got.columns)
+
+
+def test_landing_keys_match_python(spark, data_dir, scratch_dir):
+    import json
+
+    from tests.brute import read_rows
+
+    root = data_dir / "sf0.01"
+    expected = {}
+    for r in read_rows(root / "quote_topic.parquet"):
+        if r["topic"] != "crypto-quotes" or r["value"] is None:
+            continue
+        try:
+            doc = json.loads(r["value"].decode("utf-8"), parse_constant=lambda x: 1 / 0)
+        except (ValueError, ZeroDivisionError, UnicodeDecodeError):
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+        ident = doc.get("crypto") if isinstance(doc.get("crypto"), str) else "None"
+        epoch = doc.get("last_updated_at")
+        if not isinstance(epoch, int) or isinstance(epoch, bool):
+            epoch = int(r["timestamp"].timestamp() // 1)
+        expected[(r["partition"], r["offset"])] = f"crypto/{ident}/{epoch}.json"
+    got = {(r["partition"], r["offset"]): r["object_key"]
+           for r in streams.land_crypto_bronze(spark, str(root), store_root=str(scratch_dir / "lc")).collect()}
+    assert got == expected
