@@ -10,6 +10,8 @@ two objects.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +85,41 @@ def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None =
         .where(F.col(REASON).isNotNull())
         .select("object_key", "version", "body", F.col(REASON).alias("reason"))
     )
+
+
+def read_object_folder(spark, root: str) -> DataFrame:
+    """The JSON objects under a raw-store folder (any Hadoop path) as a table of writes.
+
+    Every ``*.json`` file below ``root`` is one object: its key is the path relative to
+    ``root``, its body the whole file, and its modification time both ``last_modified``
+    and the write order (``version``, in microseconds). A file system keeps only the
+    current content of a path, so each key appears once. Other files (manifests, partial
+    uploads) are not read.
+    """
+    where = urlparse(root)
+    marker = f"{where.netloc}{where.path}".rstrip("/") + "/"
+    files = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        .option("wholetext", "true").text(root)
+        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    )
+    start = F.instr(F.col("file_path"), marker) + F.lit(len(marker))
+    return files.select(
+        F.col("file_path").substr(start, F.length("file_path")).alias("object_key"),
+        F.unix_micros("file_modification_time").alias("version"),
+        F.col("file_modification_time").alias("last_modified"),
+        F.col("value").alias("body"),
+    )
+
+
+def current_landed_objects(landed: DataFrame) -> DataFrame:
+    """Current objects of a landed raw store: per key, the payload of the last record.
+
+    Records landed from the topics carry their arrival position; an overwriting object
+    store keeps, for each key, the last record written, so the latest (timestamp,
+    partition, offset) wins.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    latest = landed.groupBy("object_key").agg(F.max_by(F.struct("timestamp", "payload"), order).alias("_w"))
+    return latest.select("object_key", F.col("_w.timestamp").alias("last_modified"),
+                         F.col("_w.payload").cast("string").alias("body"))
