@@ -60,9 +60,9 @@ def treemap(history: DataFrame, instrument: str, time: str, price: str) -> DataF
     One aggregate computes both the latest-day and all-history figures, so the history
     is scanned once more only for the one-value latest-day subquery.
     """
-    on_day = utc_date(time) == latest_day(history, time)
-    p = F.col(price)
-    stats = history.groupBy(instrument).agg(
+    flagged = history.withColumn("_on_day", F.coalesce(utc_date(time) == latest_day(history, time), F.lit(False)))
+    on_day, p = F.col("_on_day"), F.col(price)
+    stats = flagged.groupBy(instrument).agg(
         F.count(F.when(on_day, 1)).alias("_on_day"),
         F.avg(F.when(on_day, p)).alias("avg_price"),
         F.stddev_pop(p).alias("volatility"),
