@@ -19,6 +19,7 @@ from quotelake import schemas
 from quotelake.functions import REASON, decode_json, is_feed_object
 from quotelake.functions.paths import CRYPTO_FEED, STOCK_FEED
 from quotelake.operators import clean
+from quotelake.operators.upsert import insert_if_absent
 
 FEED_SCHEMAS = {STOCK_FEED: schemas.STOCK_MESSAGE, CRYPTO_FEED: schemas.CRYPTO_MESSAGE}
 FEED_REASON = {STOCK_FEED: clean.stock_reason, CRYPTO_FEED: clean.crypto_reason}
@@ -47,9 +48,13 @@ def feed_objects(current: DataFrame, feed: str) -> DataFrame:
 
 
 def new_objects(objects: DataFrame, feed: str, taken_keys: DataFrame) -> DataFrame:
-    """Current quote objects of ``feed`` whose key an earlier extraction has not taken."""
+    """Current quote objects of ``feed`` whose key an earlier extraction has not taken.
+
+    The taken keys grow with the store, so they are never shuffled whole: only those
+    matching a current key are looked up (see ``insert_if_absent``).
+    """
     current = feed_objects(latest_versions(objects.where(is_feed_object(F.col("object_key"), feed))), feed)
-    return current.join(taken_keys.select("object_key"), "object_key", "left_anti")
+    return insert_if_absent(taken_keys.select("object_key"), current, ["object_key"])
 
 
 def keys_first_written_before(objects: DataFrame, feed: str, cutoff: Column) -> DataFrame:

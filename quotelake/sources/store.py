@@ -121,10 +121,16 @@ class QuoteStore:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
+        """Append rows; partitioned tables are rebalanced on their partition columns first.
+
+        The rebalance hint lets adaptive execution write a few evenly sized files per
+        partition, splitting a partition that holds most of the batch over several tasks.
+        """
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+            df = df.hint("rebalance", *partition_by)
+            df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        else:
+            df.write.mode("append").parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` (idempotent re-runs of one batch)."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +94,48 @@ def test_scheduled_run_history_equals_batch_history(spark, root, scratch_dir):
     assert_same_rows(got, spark_rows(ingest.silver_stocks_from_bronze(spark, root)), list(STOCK_HISTORY.schema.fieldNames()))
 
 
+
+
+def test_second_run_takes_only_new_keys(spark, data_dir, scratch_dir):
+    import math
+
+    from quotelake.functions.paths import STOCK_FEED
+    from quotelake.plans.maintain import STOCK_HISTORY, read_history
+    from quotelake.sources.store import QuoteStore
+    from tests.brute import STOCK_FIELDS, decode_strict, read_rows
+
+    root = data_dir / "sf0.01"
+    writes = read_rows(root / "bronze_objects.parquet")
+    cut = sorted(w["version"] for w in writes)[len(writes) // 2]
+    objects = spark.read.parquet(str(root / "bronze_objects.parquet"))
+    store = QuoteStore(spark, str(scratch_dir / "two-runs"))
+    refresh.refresh_feed(store, objects.where(F.col("version") <= cut), STOCK_FEED)
+    refresh.refresh_feed(store, objects, STOCK_FEED)
+
+    def current(ws):
+        latest = {}
+        for w in ws:
+            k = w["object_key"]
+            if k.startswith("stocks/") and k.endswith(".json") and (k not in latest or w["version"] > latest[k]["version"]):
+                latest[k] = w
+        return latest
+
+    first = current([w for w in writes if w["version"] <= cut])
+    second = {k: w for k, w in current(writes).items() if k not in first}
+    history_rows = {}
+    for run in (first, second):
+        batch = {}
+        for w in sorted(run.values(), key=lambda w: w["version"]):
+            m = decode_strict(w["body"], STOCK_FIELDS)
+            if m is None:
+                continue
+            msg = dict(zip(STOCK_FIELDS, m))
+            c, f, sym = msg["c"], msg["fetched_at"], msg["symbol"]
+            if c is None or math.isnan(c) or c == 0 or f in (None, 0) or sym is None:
+                continue
+            batch.setdefault((sym, f), c)
+        for key, c in batch.items():
+            history_rows.setdefault(key, c)
+    got = {(r.symbol, int((r.fetched_at - dt.datetime(1970, 1, 1)).total_seconds())): r.current_price
+           for r in read_history(store, STOCK_HISTORY).collect()}
+    assert got == history_rows
