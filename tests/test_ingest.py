@@ -109,3 +109,42 @@ def test_bronze_objects_are_quotes_or_rejects(spark, root):
                and r["object_key"].endswith(".json")}
     assert not quotes & rejects
     assert quotes | rejects == current
+
+
+@pytest.mark.parametrize("feed", ["stocks", "crypto"])
+def test_raw_store_quotes_and_history_match_python(spark, root, feed):
+    import datetime as dt
+    import math
+
+    from tests.brute import CRYPTO_FIELDS, STOCK_FIELDS
+
+    fields, price, time, ident = ((STOCK_FIELDS, "c", "fetched_at", "symbol") if feed == "stocks"
+                                  else (CRYPTO_FIELDS, "usd", "last_updated_at", "crypto"))
+    latest = {}
+    for w in read_rows(root / "bronze_objects.parquet"):
+        k = w["object_key"]
+        if k.startswith(f"{feed}/") and k.endswith(".json") and (k not in latest or w["version"] > latest[k]["version"]):
+            latest[k] = w
+    staged, first = {}, {}
+    for w in sorted(latest.values(), key=lambda w: w["version"]):
+        m = decode_strict(w["body"], fields)
+        if m is None:
+            continue
+        msg = dict(zip(fields, m))
+        p, t = msg[price], msg[time]
+        if p is None or math.isnan(p) or p == 0 or t in (None, 0):
+            continue
+        staged[w["object_key"]] = (msg[ident], p)
+        if msg[ident] is not None:
+            first.setdefault((msg[ident], t), p)
+    job = ingest.bronze_stock_quotes if feed == "stocks" else ingest.bronze_crypto_quotes
+    got = {r["object_key"]: (r[ident], r["current_price" if feed == "stocks" else "usd"])
+           for r in job(spark, str(root)).collect()}
+    assert got == staged
+    hist = ingest.silver_stocks_from_bronze if feed == "stocks" else ingest.silver_crypto_from_bronze
+    epoch = dt.datetime(1970, 1, 1)
+    got_h = {(r[ident], int((r[time] - epoch).total_seconds())): r["current_price" if feed == "stocks" else "usd_price"]
+             for r in hist(spark, str(root)).collect()}
+    if feed == "crypto":
+        first = {k: (round(v * 1e5) / 1e5 or 0.0) for k, v in first.items()}
+    assert got_h == first

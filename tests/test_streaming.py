@@ -155,3 +155,58 @@ def test_landing_keys_match_python(spark, data_dir, scratch_dir):
     got = {(r["partition"], r["offset"]): r["object_key"]
            for r in streams.land_crypto_bronze(spark, str(root), store_root=str(scratch_dir / "lc")).collect()}
     assert got == expected
+
+
+def _r(x, d):
+    if x is None:
+        return None
+    y = round(x * 10**d) / 10**d
+    return 0.0 if y == 0 else y
+
+
+def test_topic_crypto_kpi_matches_python(spark, data_dir, scratch_dir):
+    from tests.brute import CRYPTO_FIELDS, decode_strict, read_rows
+
+    root = data_dir / "sf0.01"
+    best = {}
+    for r in read_rows(root / "quote_topic.parquet"):
+        if r["topic"] != "crypto-quotes":
+            continue
+        m = decode_strict(r["value"], CRYPTO_FIELDS)
+        if m is None:
+            continue
+        msg = dict(zip(CRYPTO_FIELDS, m))
+        if msg["usd"] in (None, 0) or msg["last_updated_at"] in (None, 0) or msg["crypto"] is None:
+            continue
+        rank = (msg["last_updated_at"], -r["timestamp"].timestamp(), -r["partition"], -r["offset"])
+        if msg["crypto"] not in best or rank > best[msg["crypto"]][0]:
+            cap, vol = _r(msg["usd_market_cap"], 5), _r(msg["usd_24h_vol"], 2)
+            ratio = vol / cap if cap not in (None, 0) and vol is not None else None
+            best[msg["crypto"]] = (rank, (msg["crypto"], _r(msg["usd"], 5), cap, vol, ratio))
+    got = streams.stream_topic_crypto_kpi(spark, str(root), store_root=str(scratch_dir / "ck"))
+    assert_same_rows(spark_rows(got), [v for _, v in best.values()], got.columns)
+
+
+def test_stock_landing_keys_match_python(spark, data_dir, scratch_dir):
+    import json
+
+    from tests.brute import read_rows
+
+    root = data_dir / "odd"
+    expected = {}
+    for r in read_rows(root / "quote_topic.parquet"):
+        if r["topic"] != "stocks-quotes" or r["value"] is None:
+            continue
+        try:
+            doc = json.loads(r["value"].decode("utf-8"), parse_constant=lambda x: 1 / 0)
+        except (ValueError, ZeroDivisionError, UnicodeDecodeError):
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+        ident = doc.get("symbol") if isinstance(doc.get("symbol"), str) else "UNKNOWN"
+        epoch = doc.get("fetched_at")
+        if not isinstance(epoch, int) or isinstance(epoch, bool):
+            epoch = int(r["timestamp"].timestamp() // 1)
+        expected[(r["partition"], r["offset"])] = (f"stocks/{ident}/{epoch}.json", r["value"])
+    got = {(r["partition"], r["offset"]): (r["object_key"], bytes(r["payload"]))
+           for r in streams.land_stock_bronze(spark, str(root), store_root=str(scratch_dir / "ls")).collect()}
+    assert got == expected
