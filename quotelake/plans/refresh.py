@@ -43,21 +43,22 @@ def _staged_schema(feed: str) -> T.StructType:
     return T.StructType(fields + [T.StructField(RUN, T.LongType())])
 
 
-def _open_run(store: QuoteStore, objects: DataFrame, feed: str) -> int | None:
-    """The run number to process: an unfinished earlier run, else a new extraction (None if empty).
+def _pending_runs(store: QuoteStore, feed: str) -> tuple[list[int], int]:
+    """Extracted runs without a finish marker, and the next free run number.
 
-    Run numbers increase by one per extraction; the journal and the run markers are
-    tiny (one row per run), so reading their run lists is cheap.
+    The journal and the markers are tiny (one row per run), so their run lists are cheap.
     """
-    journal, markers = f"{feed}_extract", f"{feed}_runs"
-    extracted = store.read_appended(journal, EXTRACT_SCHEMA)
-    finished = store.read_appended(markers, RUNS_SCHEMA)
+    extracted = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA)
+    finished = store.read_appended(f"{feed}_runs", RUNS_SCHEMA)
     runs = [r[0] for r in extracted.select(RUN).distinct().collect()]
     done = {r[0] for r in finished.select(RUN).collect()}
-    pending = [r for r in runs if r not in done]
-    if pending:
-        return min(pending)
-    run = max(runs + list(done) + [0]) + 1
+    return sorted(r for r in runs if r not in done), max(runs + list(done) + [0]) + 1
+
+
+def _extract(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> bool:
+    """Journal the current objects no earlier run has taken as run ``run``; False if none."""
+    journal = f"{feed}_extract"
+    extracted = store.read_appended(journal, EXTRACT_SCHEMA)
     # Versions only grow, and every run takes all current keys, so writes at or below
     # the highest taken version can only belong to taken keys; skipping them lets the
     # Parquet scan prune by the version statistics instead of rereading the store.
@@ -66,39 +67,54 @@ def _open_run(store: QuoteStore, objects: DataFrame, feed: str) -> int | None:
         objects = objects.where(F.col("version") > F.lit(taken_up_to))
     fresh = bronze.new_objects(objects, feed, extracted.select("object_key"))
     store.append(journal, fresh.withColumn(RUN, F.lit(run).cast("long")), partition_by=[RUN])
-    written = store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run)
-    return None if written.isEmpty() else run
+    return not store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run).isEmpty()
 
 
-def refresh_feed(store: QuoteStore, objects: DataFrame, feed: str) -> DataFrame:
-    """Scheduled runs for ``feed`` until none is pending; returns each written table's row count."""
+def _process(store: QuoteStore, feed: str, run: int) -> None:
+    """Stage, quarantine and apply one journaled run, then mark it finished."""
     spark = store.spark
     hist, staging, quarantine, _ = FEEDS[feed]
-    while (run := _open_run(store, objects, feed)) is not None:
-        batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
-        decoded = bronze.decoded_objects(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
-        tag = F.lit(run).cast("long")
-        staged = bronze.staged_quotes(batch, feed, decoded).withColumn(RUN, tag)
-        rejects = bronze.rejected_objects(batch, feed, decoded).withColumn(RUN, tag)
-        run_together(lambda: store.overwrite_partitions(staging, staged, [RUN]),
-                     lambda: store.overwrite_partitions(quarantine, rejects, [RUN]))
-        decoded.unpersist()
-        this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
-        build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
-        apply_batch(store, hist, build(this_run, arrival="version"), run)
-        marker = spark.createDataFrame([(run,)], "run long").withColumn("finished_at", F.current_timestamp())
-        store.append(f"{feed}_runs", marker)
+    batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
+    decoded = bronze.decoded_objects(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    tag = F.lit(run).cast("long")
+    staged = bronze.staged_quotes(batch, feed, decoded).withColumn(RUN, tag)
+    rejects = bronze.rejected_objects(batch, feed, decoded).withColumn(RUN, tag)
+    run_together(lambda: store.overwrite_partitions(staging, staged, [RUN]),
+                 lambda: store.overwrite_partitions(quarantine, rejects, [RUN]))
+    decoded.unpersist()
+    this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
+    build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
+    apply_batch(store, hist, build(this_run, arrival="version"), run)
+    marker = spark.range(1).select(F.lit(run).cast("long").alias(RUN), F.current_timestamp().alias("finished_at"))
+    store.append(f"{feed}_runs", marker)
+
+
+def refresh_feed(store: QuoteStore, objects: DataFrame, feed: str) -> DataFrame:
+    """One scheduled run for ``feed``: finish interrupted runs, then take new objects.
+
+    Returns the row count of every table the run writes.
+    """
+    pending, next_run = _pending_runs(store, feed)
+    for run in pending:
+        _process(store, feed, run)
+    if _extract(store, objects, feed, next_run):
+        _process(store, feed, next_run)
     return table_counts(store, feed)
 
 
 def table_counts(store: QuoteStore, feed: str) -> DataFrame:
-    """Rows held by each table the feed's run writes."""
+    """Rows held by each table the feed's run writes (evaluated when the result is used)."""
     hist, staging, _, _ = FEEDS[feed]
-    counts = [(f"{feed[:-1] if feed == STOCK_FEED else feed}_staging",
-               store.read_appended(staging, _staged_schema(feed)).count()),
-              (hist.name, read_history(store, hist).count())]
-    counts += [(g.name, store.read_snapshot(g.name, g.schema).count()) for g in hist.gold]
-    return store.spark.createDataFrame(counts, COUNT_SCHEMA)
+    staging_name = "stock_staging" if feed == STOCK_FEED else "crypto_staging"
+    tables_ = [(staging_name, store.read_appended(staging, _staged_schema(feed))),
+               (hist.name, read_history(store, hist))]
+    tables_ += [(g.name, store.read_snapshot(g.name, g.schema)) for g in hist.gold]
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table"), "row_count")
+              for name, df in tables_]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    return union
 
 
 def refresh_all(store: QuoteStore, objects: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
@@ -75,7 +76,8 @@ class QuoteStore:
         return [s.getPath().getName() for s in fs.listStatus(path)]
 
     def _empty(self, schema: T.StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+        # Built on the JVM side; an empty Python list would start Python workers.
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # Snapshot tables.
     def versions(self, name: str) -> list[int]:
