@@ -94,11 +94,6 @@ def candles_from_summary(summary: DataFrame) -> DataFrame:
     )
 
 
-def touched_days(rows: DataFrame, instrument: str, time: str) -> DataFrame:
-    """Distinct (instrument, trade_date) pairs that a batch of history rows touches."""
-    return rows.select(instrument, utc_date(time).alias("trade_date")).distinct()
-
-
 def refresh_summary(stored: DataFrame, history: DataFrame, touched: DataFrame, instrument: str,
                     time: str, summarize) -> DataFrame:
     """Replace the touched (instrument, day) rows of ``stored`` with fresh ones from ``history``.

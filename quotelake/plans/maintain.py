@@ -120,7 +120,11 @@ def upsert_snapshot(store: QuoteStore, name: str, fresh: DataFrame, keys: Sequen
 
 
 def refresh_gold(store: QuoteStore, table: HistoryTable, history: DataFrame | None = None) -> None:
-    """Recompute the feed's dashboard tables from a whole history and upsert them."""
+    """Recompute the feed's dashboard tables from a whole history and upsert them.
+
+    The incremental path (``apply_batch``) never needs this; it serves back-fills and
+    repairs, for instance after the history was loaded by other means.
+    """
     history = history if history is not None else read_history(store, table)
     for g in table.gold:
         upsert_snapshot(store, g.name, g.compute(history), g.keys, g.schema)

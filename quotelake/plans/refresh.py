@@ -46,13 +46,14 @@ def _staged_schema(feed: str) -> T.StructType:
 def _pending_runs(store: QuoteStore, feed: str) -> tuple[list[int], int]:
     """Extracted runs without a finish marker, and the next free run number.
 
-    The journal and the markers are tiny (one row per run), so their run lists are cheap.
+    Only the unfinished runs (normally none or one) and one maximum reach the driver,
+    however long the run history grows.
     """
-    extracted = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA)
-    finished = store.read_appended(f"{feed}_runs", RUNS_SCHEMA)
-    runs = [r[0] for r in extracted.select(RUN).distinct().collect()]
-    done = {r[0] for r in finished.select(RUN).collect()}
-    return sorted(r for r in runs if r not in done), max(runs + list(done) + [0]) + 1
+    extracted = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).select(RUN).distinct()
+    finished = store.read_appended(f"{feed}_runs", RUNS_SCHEMA).select(RUN)
+    pending = sorted(r[0] for r in extracted.join(finished, RUN, "left_anti").collect())
+    last = extracted.unionByName(finished).agg(F.max(RUN)).first()[0]
+    return pending, (last or 0) + 1
 
 
 def _extract(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> bool:

@@ -73,6 +73,19 @@ class HistoryBatchWriter:
             load_history(self.store, self.table, candidates)
 
 
+def start(stream: DataFrame, writer, checkpoint: str, every: str = "1 minute"):
+    """Start ``writer`` as a continuous query with a micro-batch every ``every``.
+
+    Returns the running query; a restart with the same checkpoint resumes it.
+    """
+    return (
+        stream.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def run_to_end(stream: DataFrame, writer, checkpoint: str) -> None:
     """Process everything available now through ``writer``, then stop.
 
