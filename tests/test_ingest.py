@@ -148,3 +148,18 @@ def test_raw_store_quotes_and_history_match_python(spark, root, feed):
     if feed == "crypto":
         first = {k: (round(v * 1e5) / 1e5 or 0.0) for k, v in first.items()}
     assert got_h == first
+
+
+def test_publish_then_decode_is_an_exact_round_trip(spark, root):
+    from pyspark.sql import functions as F
+
+    from quotelake.sources import topic
+
+    records = ingest.publish_quotes(spark, str(root)).select(
+        "topic", "key", "value", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
+    for name, job in ((STOCK_TOPIC, ingest.stock_responses), (CRYPTO_TOPIC, ingest.crypto_responses)):
+        decoded = topic.decoded_messages(records, name).drop("partition", "offset")
+        original = job(spark, str(root)).drop("response_id").select(*decoded.columns)
+        assert decoded.count() == original.count()
+        assert decoded.exceptAll(original).count() == 0 and original.exceptAll(decoded).count() == 0
+        assert topic.rejected_records(records, name).count() == 0
