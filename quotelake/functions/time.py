@@ -27,6 +27,11 @@ def utc_to_epoch(ts: Column | str) -> Column:
     return F.timestamp_diff("SECOND", F.expr(_NTZ_EPOCH), _col(ts))
 
 
+def utc_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a UTC wall-clock ``TIMESTAMP_NTZ``."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts))
+
+
 def instant_to_epoch(ts: Column | str) -> Column:
     """Whole epoch seconds of an instant (``TIMESTAMP``); zone independent."""
     return F.unix_seconds(_col(ts))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import divide_or_null, round_half_even, utc_date
+from quotelake.functions.time import utc_micros
 
 RECENT_DAYS = 12
 
@@ -103,9 +104,26 @@ def crypto_volatility(history: DataFrame) -> DataFrame:
     return volatility(history, "crypto", "usd_price")
 
 
+_DAY_MICROS = 86_400_000_000
+# 10^20 leaves room below it for any poll time in microseconds once shifted by 10^19,
+# which makes negative poll times positive; both fit DECIMAL(38,0) with the day's micros.
+_SHIFT = "CAST('100000000000000000000' AS DECIMAL(38,0))"
+_OFFSET = "CAST('10000000000000000000' AS DECIMAL(38,0))"
+
+
 def candle_order() -> Column:
-    """Order of quotes inside a candle: market time, then poll time to break ties."""
-    return F.struct("market_timestamp", "fetched_at")
+    """Order of quotes inside a candle: market time, then poll time to break ties.
+
+    Encoded exactly as one DECIMAL(38,0): the microsecond of the UTC day of the market
+    time, times 10^20, plus the poll time in microseconds shifted by 10^19. All quotes of
+    a candle share its day, so the encoding orders them as (market time, poll time) for
+    any values. A decimal ordering keeps ``min_by``/``max_by`` in a hash aggregate with
+    a map-side partial step, where a struct ordering would force a sort of every row.
+    NULL market time gives NULL (such rows form no candle).
+    """
+    day_micros = F.pmod(utc_micros("market_timestamp"), F.lit(_DAY_MICROS)).cast("decimal(38,0)")
+    polled = utc_micros("fetched_at").cast("decimal(38,0)")
+    return day_micros * F.expr(_SHIFT) + (polled + F.expr(_OFFSET))
 
 
 def candle_history(history: DataFrame) -> DataFrame:

@@ -111,21 +111,23 @@ def refresh_summary(stored: DataFrame, history: DataFrame, touched: DataFrame, i
 
 
 # Mergeable per-day state: the daily summary plus what merging needs. The open and
-# close quotes are kept as (market time, poll time, price) structs, so that two states
-# of one day combine by taking the smaller and larger struct.
-FIRST_QUOTE, LAST_QUOTE = "first_quote", "last_quote"
+# close quotes are kept with their exact in-candle order keys, so that two states of
+# one day combine by taking the price at the smaller and the larger key.
+FIRST_KEY, FIRST_PRICE, LAST_KEY, LAST_PRICE = "first_key", "first_price", "last_key", "last_price"
 
 
 def stock_day_state(history: DataFrame) -> DataFrame:
     """Mergeable per (symbol, UTC market day) state of some history rows."""
-    quote = F.struct("market_timestamp", "fetched_at", "current_price")
-    rows = history.withColumn("trade_date", utc_date("market_timestamp"))
+    order = candle_order()
+    rows = history.withColumn("trade_date", utc_date("market_timestamp")).withColumn("_key", order)
     return rows.groupBy("symbol", "trade_date").agg(
         *_moments("current_price"),
         F.min("day_low").alias("low"),
         F.max("day_high").alias("high"),
-        F.min(quote).alias(FIRST_QUOTE),
-        F.max(quote).alias(LAST_QUOTE),
+        F.min("_key").alias(FIRST_KEY),
+        F.min_by("current_price", "_key").alias(FIRST_PRICE),
+        F.max("_key").alias(LAST_KEY),
+        F.max_by("current_price", "_key").alias(LAST_PRICE),
     )
 
 
@@ -139,8 +141,10 @@ def _merge_extras(stock: bool) -> list:
         return [
             F.min("low").alias("low"),
             F.max("high").alias("high"),
-            F.min(FIRST_QUOTE).alias(FIRST_QUOTE),
-            F.max(LAST_QUOTE).alias(LAST_QUOTE),
+            F.min(FIRST_KEY).alias(FIRST_KEY),
+            F.min_by(FIRST_PRICE, FIRST_KEY).alias(FIRST_PRICE),
+            F.max(LAST_KEY).alias(LAST_KEY),
+            F.max_by(LAST_PRICE, LAST_KEY).alias(LAST_PRICE),
         ]
     return [F.max("last_update").alias("last_update")]
 
@@ -157,7 +161,7 @@ def merge_day_states(states: DataFrame, instrument: str) -> DataFrame:
     parts = states.withColumn("_overall", overall).withColumn(
         "_m2", F.col("m2") + F.col("n") * (F.col("mean_price") - F.col("_overall")) ** 2
     )
-    extra = _merge_extras(FIRST_QUOTE in states.columns)
+    extra = _merge_extras(FIRST_KEY in states.columns)
     return parts.groupBy(instrument, "trade_date").agg(
         F.sum("n").alias("n"),
         F.first("_overall").alias("mean_price"),
@@ -171,8 +175,8 @@ def stock_summary_view(state: DataFrame) -> DataFrame:
     has_day = F.col("trade_date").isNotNull()
     return state.select(
         "symbol", "trade_date", "n", "mean_price", "m2", "low", "high",
-        F.when(has_day, F.col(f"{FIRST_QUOTE}.current_price")).alias("open_price"),
-        F.when(has_day, F.col(f"{LAST_QUOTE}.current_price")).alias("close_price"),
+        F.when(has_day, F.col(FIRST_PRICE)).alias("open_price"),
+        F.when(has_day, F.col(LAST_PRICE)).alias("close_price"),
     )
 
 

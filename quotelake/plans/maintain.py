@@ -77,12 +77,11 @@ STOCK_HISTORY = HistoryTable("silver_stocks", "symbol", ("symbol", "fetched_at")
 CRYPTO_HISTORY = HistoryTable("silver_crypto", "crypto", ("crypto", "last_updated_at"), "last_updated_at",
                               schemas.SILVER_CRYPTO, CRYPTO_GOLD)
 
-_QUOTE = T.StructType([T.StructField("market_timestamp", T.TimestampNTZType()),
-                       T.StructField("fetched_at", T.TimestampNTZType()),
-                       T.StructField("current_price", T.DoubleType())])
+_KEY = T.DecimalType(38, 0)
 STOCK_DAY_STATE = T.StructType(
     schemas.STOCK_DAILY_SUMMARY.fields[:7]
-    + [T.StructField(summary.FIRST_QUOTE, _QUOTE), T.StructField(summary.LAST_QUOTE, _QUOTE),
+    + [T.StructField(summary.FIRST_KEY, _KEY), T.StructField(summary.FIRST_PRICE, T.DoubleType()),
+       T.StructField(summary.LAST_KEY, _KEY), T.StructField(summary.LAST_PRICE, T.DoubleType()),
        T.StructField(THROUGH, T.LongType())]
 )
 CRYPTO_DAY_STATE = T.StructType(schemas.CRYPTO_DAILY_SUMMARY.fields + [T.StructField(THROUGH, T.LongType())])
