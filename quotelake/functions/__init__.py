@@ -1,7 +1,7 @@
 """Column-level helpers shared by every job: rounding, validity, time, JSON and keys."""
 
 from quotelake.functions.json import REASON, decode_json, encode_json
-from quotelake.functions.numeric import divide_or_null, round_half_even, usable_epoch, usable_price
+from quotelake.functions.numeric import as_double, divide_or_null, round_half_even, usable_epoch, usable_price
 from quotelake.functions.paths import base_name, is_feed_object, object_key
 from quotelake.functions.time import (
     epoch_to_utc,
@@ -15,6 +15,7 @@ from quotelake.functions.time import (
 
 __all__ = [
     "REASON",
+    "as_double",
     "base_name",
     "decode_json",
     "divide_or_null",

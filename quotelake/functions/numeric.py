@@ -42,3 +42,9 @@ def divide_or_null(numerator: Column, denominator: Column) -> Column:
     Plain ``/`` raises on a zero divisor under ANSI mode; this never does.
     """
     return F.when(denominator != 0, numerator / denominator)
+
+
+def as_double(col: Column | str) -> Column:
+    """Lenient cast to DOUBLE: anything that is not a number becomes NULL, never an error."""
+    col = F.col(col) if isinstance(col, str) else col
+    return col.try_cast("double")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions import divide_or_null, round_half_even, utc_date
+from quotelake.functions import as_double, divide_or_null, round_half_even, utc_date
 from quotelake.functions.time import utc_micros
 
 RECENT_DAYS = 12
@@ -54,6 +54,7 @@ def latest_day(history: DataFrame, time: str) -> Column:
 def treemap(history: DataFrame, instrument: str, time: str, price: str) -> DataFrame:
     """Latest-day mean price with all-history volatility, one row per instrument.
 
+    Prices are cast leniently to double and rows without a numeric price are left out.
     The latest day is feed-wide. Instruments without a row on that day are absent.
     Volatility is the population standard deviation of price levels over all rows
     (``stddev_pop`` keeps central moments, so near-constant prices stay exact); the
@@ -61,7 +62,8 @@ def treemap(history: DataFrame, instrument: str, time: str, price: str) -> DataF
     One aggregate computes both the latest-day and all-history figures, so the history
     is scanned once more only for the one-value latest-day subquery.
     """
-    flagged = history.withColumn("_on_day", F.coalesce(utc_date(time) == latest_day(history, time), F.lit(False)))
+    priced = history.withColumn(price, as_double(price)).where(F.col(price).isNotNull())
+    flagged = priced.withColumn("_on_day", F.coalesce(utc_date(time) == latest_day(priced, time), F.lit(False)))
     on_day, p = F.col("_on_day"), F.col(price)
     stats = flagged.groupBy(instrument).agg(
         F.count(F.when(on_day, 1)).alias("_on_day"),
