@@ -27,12 +27,30 @@ DEFAULTS = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024**2
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Starting shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution merges small partitions after each shuffle but never splits a
+    whole stage into more, so the starting count must cover the largest input: about
+    one partition per 128 MiB read, so that a partition fits an executor task's memory.
+    """
+    return max(minimum, -(-input_bytes // TARGET_PARTITION_BYTES))
+
+
 def build_session(app_name: str = "quotelake", master: str | None = None,
-                  settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the defaults above and the caller's ``settings``."""
+                  settings: Mapping[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Get or create a session with the defaults above and the caller's ``settings``.
+
+    With ``input_bytes`` (the size of the largest input table) the shuffle partition
+    count is sized to it, unless ``settings`` gives one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULTS, **(settings or {})}.items():
+    sized = {"spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes))} if input_bytes else {}
+    for key, value in {**DEFAULTS, **sized, **(settings or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -45,3 +45,10 @@ def test_json_encoding_keeps_nulls_and_round_trips_doubles(spark):
     out = [json.loads(bytes(r[0])) for r in df.select(encode_json(["c", "d", "t", "symbol"])).collect()]
     assert out[0] == {"c": 0.1 + 0.2, "d": None, "t": 1779825600, "symbol": "AAA"}
     assert out[1]["c"] == 1e-7 and out[1]["t"] is None and "symbol" in out[1]
+
+
+def test_shuffle_partitions_scale_with_input():
+    from quotelake.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024**2) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 819200
