@@ -25,10 +25,12 @@ from quotelake.plans.maintain import (
     DAILY_CANDLES,
     STOCK_CANDLES_SCHEMA,
     STOCK_HISTORY,
+    append_changes,
     apply_batch,
     load_history,
     read_day_state,
     read_history,
+    write_changes,
 )
 from quotelake.sources.store import QuoteStore
 
@@ -42,12 +44,15 @@ class HistoryBatchWriter:
     ``gold`` keeps the feed's dashboard tables current after every batch, from the
     stored day and latest-row state. ``daily`` (stocks only) also upserts every
     touched day's candle into a stored candle table without the recent-days cut.
+    ``changes`` only loads the history, but through the per-batch change log, which a
+    downstream stream (the daily candle aggregate) reads.
     """
 
     store: QuoteStore
     feed: str
     gold: bool = False
     daily: bool = False
+    changes: bool = False
 
     @property
     def table(self):
@@ -69,6 +74,9 @@ class HistoryBatchWriter:
                                         rejects.withColumn(BATCH, F.lit(batch_id)), [BATCH])
         if self.gold or self.daily:
             apply_batch(self.store, self.table, candidates, batch_id, daily_candles=self.daily)
+        elif self.changes:
+            log, just_written = write_changes(self.store, self.table, candidates, batch_id)
+            append_changes(self.store, self.table, log, just_written)
         else:
             load_history(self.store, self.table, candidates)
 

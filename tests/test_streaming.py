@@ -210,3 +210,27 @@ def test_stock_landing_keys_match_python(spark, data_dir, scratch_dir):
     got = {(r["partition"], r["offset"]): (r["object_key"], bytes(r["payload"]))
            for r in streams.land_stock_bronze(spark, str(root), store_root=str(scratch_dir / "ls")).collect()}
     assert got == expected
+
+
+def test_window_candles_follow_any_batches(spark, root, scratch_dir):
+    from quotelake.streaming import candles as sc
+
+    src = f"{root}/stock_ticks.parquet"
+    seqs = sorted(pq.read_table(src).column("seq").to_pylist())
+    cut = seqs[len(seqs) // 2]
+    inbox = scratch_dir / "inbox"
+    inbox.mkdir()
+    store = QuoteStore(spark, str(scratch_dir / "store"))
+
+    def run():
+        stream = (spark.readStream.schema(tables.table_schema(tables.STOCK_TICKS))
+                  .option("maxFilesPerTrigger", 1).parquet(str(inbox)))
+        sh.run_to_end(stream, sh.HistoryBatchWriter(store, STOCK_FEED, changes=True), store.path("_checkpoints/h"))
+        sc.keep_daily_candles(store, sc.change_log_stream(spark, store), store.path("_checkpoints/w")).awaitTermination()
+
+    _write_chunks(src, inbox, [(0, cut)])
+    run()
+    _write_chunks(src, inbox, [(cut, 10**18), (0, cut)], name="later")
+    run()
+    got = sc.window_candles(store)
+    assert_same_rows(spark_rows(got), spark_rows(dashboards.stock_candle_history(spark, root)), got.columns)
