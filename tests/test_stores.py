@@ -139,3 +139,15 @@ def test_second_run_takes_only_new_keys(spark, data_dir, scratch_dir):
     got = {(r.symbol, int((r.fetched_at - dt.datetime(1970, 1, 1)).total_seconds())): r.current_price
            for r in read_history(store, STOCK_HISTORY).collect()}
     assert got == history_rows
+
+
+def test_full_recompute_agrees_with_incremental_tables(spark, root, scratch_dir):
+    from quotelake.plans.maintain import STOCK_HISTORY, refresh_gold
+    from quotelake.sources.store import QuoteStore
+
+    store = QuoteStore(spark, str(scratch_dir / "rebuild"))
+    refresh.refresh_stock_gold(spark, root, store.root)
+    before = {g.name: spark_rows(store.read_snapshot(g.name, g.schema)) for g in STOCK_HISTORY.gold}
+    refresh_gold(store, STOCK_HISTORY)
+    for g in STOCK_HISTORY.gold:
+        assert_same_rows(spark_rows(store.read_snapshot(g.name, g.schema)), before[g.name], g.schema.fieldNames())
