@@ -8,6 +8,7 @@ on row order or on how the rows are partitioned.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import defaultdict
 
@@ -86,3 +87,44 @@ def test_history_and_candles_match_model(spark, ticks, parts, seed):
     got_c = [(r[0], (r[1] - _EPOCH.date()).days, *r[2:]) for r in spark_rows(candles)]
     assert_same_rows(got_c, model_candles(expected), candles.columns)
 
+
+
+_values = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=6),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+_fields = st.dictionaries(st.sampled_from(["c", "d", "t", "symbol", "fetched_at", "price", "note"]), _values, max_size=6)
+
+
+def _encode(doc, mangle, seed):
+    text = json.dumps(doc)
+    if mangle == "nan" and "c" in doc:
+        text = text.replace(json.dumps(doc["c"]), "NaN", 1) if doc["c"] is not None else text
+    elif mangle == "quoted" and isinstance(doc.get("c"), (int, float)) and not isinstance(doc.get("c"), bool):
+        text = text.replace(json.dumps(doc["c"]), f'"{doc["c"]}"', 1)
+    elif mangle == "truncate" and len(text) > 2:
+        text = text[: seed.randrange(1, len(text) - 1)]
+    raw = text.encode("utf-8")
+    if mangle == "bad_bytes":
+        raw = raw.replace(b"{", b"{\xff", 1)
+    return raw
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(st.tuples(_fields, st.sampled_from(["none", "nan", "quoted", "truncate", "bad_bytes"])),
+                     min_size=1, max_size=25), seed=st.randoms())
+def test_strict_decoding_matches_python(spark, docs, seed):
+    from quotelake import schemas
+    from quotelake.functions import REASON, decode_json
+    from tests.brute import decode_strict
+
+    # Made-up topic values: generated documents, some deliberately corrupted.
+    fields = {"c": float, "d": float, "dp": float, "h": float, "l": float, "o": float, "pc": float,
+              "t": int, "symbol": str, "fetched_at": int}
+    raws = [_encode(doc, mangle, seed) for doc, mangle in docs]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "i long, value binary")
+    got = {r["i"]: (None if r[REASON] is not None else tuple(r[f] for f in fields))
+           for r in decode_json(df, "value", schemas.STOCK_MESSAGE).collect()}
+    for i, raw in enumerate(raws):
+        assert got[i] == decode_strict(raw, fields), raw
