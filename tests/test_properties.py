@@ -128,3 +128,67 @@ def test_strict_decoding_matches_python(spark, docs, seed):
            for r in decode_json(df, "value", schemas.STOCK_MESSAGE).collect()}
     for i, raw in enumerate(raws):
         assert got[i] == decode_strict(raw, fields), raw
+
+
+_ids = st.one_of(st.none(), st.sampled_from(["AAA", "aaa ", "", "b/c", "ÄÖ"]), st.integers(0, 9), st.booleans())
+_times = st.one_of(st.none(), st.integers(-5, 2**40), st.floats(0, 1e10, allow_nan=False), st.text(max_size=4))
+
+
+def _landing_key(raw, ts_seconds):
+    try:
+        doc = json.loads(raw.decode("utf-8"), parse_constant=lambda x: 1 / 0)
+    except (ValueError, ZeroDivisionError, UnicodeDecodeError):
+        doc = None
+    doc = doc if isinstance(doc, dict) else {}
+    ident = doc.get("symbol") if isinstance(doc.get("symbol"), str) else "UNKNOWN"
+    epoch = doc.get("fetched_at")
+    if not isinstance(epoch, int) or isinstance(epoch, bool) or not -(2**63) <= epoch < 2**63:
+        epoch = ts_seconds
+    return f"stocks/{ident}/{epoch}.json"
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(st.tuples(st.fixed_dictionaries({}, optional={"symbol": _ids, "fetched_at": _times, "c": _values}),
+                               st.sampled_from(["none", "nan", "truncate", "bad_bytes"])), min_size=1, max_size=20),
+       seed=st.randoms())
+def test_landing_keys_match_python(spark, docs, seed):
+    from quotelake.streaming.topic import landing_rows
+
+    # Made-up topic records with generated, partly corrupted JSON values.
+    raws = [_encode(doc, mangle, seed) for doc, mangle in docs]
+    when = dt.datetime(2026, 5, 26, 20, 0, 5, tzinfo=dt.timezone.utc)
+    rows = [(None, r, "stocks-quotes", 0, i, when, 0) for i, r in enumerate(raws)]
+    df = spark.createDataFrame(rows, tables.table_schema(tables.QUOTE_TOPIC))
+    got = {r["offset"]: r["object_key"] for r in landing_rows(df, "stocks-quotes").collect()}
+    assert got == {i: _landing_key(r, int(when.timestamp())) for i, r in enumerate(raws)}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(replies=st.lists(st.tuples(
+    st.sampled_from(["alpha", "Alpha", " alpha"]),
+    st.dictionaries(st.sampled_from(["alpha", "Alpha", "beta"]),
+                    st.one_of(st.dictionaries(st.sampled_from(["usd", "usd_24h_vol", "last_updated_at", "x"]), _values,
+                                              max_size=4), _values), max_size=3),
+    st.sampled_from([200, 200, 429, 500]), st.sampled_from(["none", "truncate", "nan"])), min_size=1, max_size=20),
+    seed=st.randoms())
+def test_coin_replies_match_python(spark, replies, seed):
+    from quotelake.sources.responses import crypto_messages
+    from tests.brute import lenient_number, parse_object
+
+    # Made-up coin vendor replies, some keyed by other coins, failed or corrupted.
+    rows = []
+    for i, (inst, body, status, mangle) in enumerate(replies):
+        text = _encode(body, "truncate" if mangle == "truncate" else "none", seed).decode("utf-8")
+        if mangle == "nan":
+            text = text.replace("0", "NaN", 1)
+        rows.append((i, "crypto", inst, status, text, 1779825600))
+    df = spark.createDataFrame(rows, tables.table_schema(tables.API_RESPONSES))
+    got = {r["response_id"]: tuple(r)[1:] for r in crypto_messages(df).collect()}
+    expected = {}
+    for i, inst, status, text, _ in [(r[0], r[2], r[3], r[4], r[5]) for r in rows]:
+        doc = parse_object(text) if status < 400 else None
+        entry = doc.get(inst) if doc is not None else None
+        if isinstance(entry, dict):
+            nums = tuple(lenient_number(entry.get(f)) for f in ("usd", "usd_market_cap", "usd_24h_vol", "usd_24h_change"))
+            expected[i] = nums + (lenient_number(entry.get("last_updated_at"), True), inst)
+    assert got == expected
