@@ -71,22 +71,31 @@ def _extract(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> bool
     return not store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run).isEmpty()
 
 
-def _process(store: QuoteStore, feed: str, run: int) -> None:
-    """Stage, quarantine and apply one journaled run, then mark it finished."""
-    spark = store.spark
+def apply_objects(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> None:
+    """Stage, quarantine and apply one batch of current raw objects of ``feed`` as run ``run``.
+
+    Every write is keyed by the run number (staging and quarantine partitions, the
+    history change log, the day-state marker), so repeating a run changes nothing.
+    """
     hist, staging, quarantine, _ = FEEDS[feed]
-    batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
-    decoded = bronze.decoded_objects(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = bronze.decoded_objects(objects, feed).persist(StorageLevel.MEMORY_AND_DISK)
     tag = F.lit(run).cast("long")
-    staged = bronze.staged_quotes(batch, feed, decoded).withColumn(RUN, tag)
-    rejects = bronze.rejected_objects(batch, feed, decoded).withColumn(RUN, tag)
+    staged = bronze.staged_quotes(objects, feed, decoded).withColumn(RUN, tag)
+    rejects = bronze.rejected_objects(objects, feed, decoded).withColumn(RUN, tag)
     run_together(lambda: store.overwrite_partitions(staging, staged, [RUN]),
                  lambda: store.overwrite_partitions(quarantine, rejects, [RUN]))
     decoded.unpersist()
     this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
     build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
     apply_batch(store, hist, build(this_run, arrival="version"), run)
-    marker = spark.range(1).select(F.lit(run).cast("long").alias(RUN), F.current_timestamp().alias("finished_at"))
+
+
+def _process(store: QuoteStore, feed: str, run: int) -> None:
+    """Apply one journaled run, then mark it finished."""
+    batch = store.read_appended(f"{feed}_extract", EXTRACT_SCHEMA).where(F.col(RUN) == run).drop(RUN)
+    apply_objects(store, batch, feed, run)
+    marker = store.spark.range(1).select(F.lit(run).cast("long").alias(RUN),
+                                         F.current_timestamp().alias("finished_at"))
     store.append(f"{feed}_runs", marker)
 
 

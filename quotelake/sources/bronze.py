@@ -92,6 +92,19 @@ def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None =
     )
 
 
+def _as_objects(files: DataFrame, root: str) -> DataFrame:
+    where = urlparse(root)
+    marker = f"{where.netloc}{where.path}".rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    start = F.instr(path, marker) + F.lit(len(marker))
+    return files.select(
+        path.substr(start, F.length(path)).alias("object_key"),
+        F.unix_micros("_metadata.file_modification_time").alias("version"),
+        F.col("_metadata.file_modification_time").alias("last_modified"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_object_folder(spark, root: str) -> DataFrame:
     """The JSON objects under a raw-store folder (any Hadoop path) as a table of writes.
 
@@ -101,20 +114,23 @@ def read_object_folder(spark, root: str) -> DataFrame:
     current content of a path, so each key appears once. Other files (manifests, partial
     uploads) are not read.
     """
-    where = urlparse(root)
-    marker = f"{where.netloc}{where.path}".rstrip("/") + "/"
-    files = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-        .option("wholetext", "true").text(root)
-        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
-    )
-    start = F.instr(F.col("file_path"), marker) + F.lit(len(marker))
-    return files.select(
-        F.col("file_path").substr(start, F.length("file_path")).alias("object_key"),
-        F.unix_micros("file_modification_time").alias("version"),
-        F.col("file_modification_time").alias("last_modified"),
-        F.col("value").alias("body"),
-    )
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .option("wholetext", "true").text(root))
+    return _as_objects(files, root)
+
+
+def stream_object_folder(spark, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New ``*.json`` objects under a raw-store folder, as a stream of writes.
+
+    The file source remembers, in the query's checkpoint, every path it has taken, so
+    each object is taken once, when it first appears; later rewrites of a taken key
+    are not read again. Objects are identified by their full path.
+    """
+    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.json").option("wholetext", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _as_objects(reader.load(root), root)
 
 
 def current_landed_objects(landed: DataFrame) -> DataFrame:

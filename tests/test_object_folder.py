@@ -55,3 +55,43 @@ def test_landed_store_keeps_last_record_per_key(spark, data_dir, scratch_dir):
         & (F.col("offset") == F.col("m.offset")))
     got = {r.object_key: r.body for r in current.collect()}
     assert got == {r.object_key: bytes(r.payload).decode("utf-8", "replace") for r in expected.collect()}
+
+
+def test_folder_stream_matches_one_scheduled_run(spark, scratch_dir):
+    import time
+
+    from quotelake.plans.maintain import CRYPTO_HISTORY
+    from quotelake.streaming.history import run_to_end
+    from quotelake.streaming.objects import RawStoreBatchWriter
+    from tests.compare import assert_same_rows, spark_rows
+
+    raw = scratch_dir / "raw"
+    # Made-up raw objects arriving in two waves; the second holds a late quote for the
+    # first day and a coin object with no price.
+    _write(raw / "stocks/AAA/1779717605.json", json.dumps({"c": 10, "h": 10.125, "l": 9.375, "t": 1779717600,
+                                                           "symbol": "AAA", "fetched_at": 1779717605}))
+    _write(raw / "crypto/alpha/1779739200.json", json.dumps({"usd": 100.0, "usd_market_cap": 1000.0,
+                                                             "last_updated_at": 1779739200, "crypto": "alpha"}))
+    store = QuoteStore(spark, str(scratch_dir / "stream-store"))
+    run_to_end(bronze.stream_object_folder(spark, str(raw)), RawStoreBatchWriter(store), store.path("_checkpoints/raw"))
+    time.sleep(0.05)
+    _write(raw / "stocks/AAA/1779739205.json", json.dumps({"c": 14, "h": 14.5, "l": 9.375, "t": 1779739200,
+                                                           "symbol": "AAA", "fetched_at": 1779739205}))
+    _write(raw / "stocks/AAA/1779717000.json", json.dumps({"c": 9, "h": 9.5, "l": 8.0, "t": 1779717000,
+                                                           "symbol": "AAA", "fetched_at": 1779717000}))
+    _write(raw / "crypto/dead/1779739200.json", json.dumps({"usd": None, "crypto": "dead", "last_updated_at": 1}))
+    run_to_end(bronze.stream_object_folder(spark, str(raw)), RawStoreBatchWriter(store), store.path("_checkpoints/raw"))
+
+    batch_store = QuoteStore(spark, str(scratch_dir / "batch-store"))
+    objects = bronze.read_object_folder(spark, str(raw))
+    refresh.refresh_feed(batch_store, objects, STOCK_FEED)
+    refresh.refresh_feed(batch_store, objects, "crypto")
+    for table in (STOCK_HISTORY, CRYPTO_HISTORY):
+        assert_same_rows(spark_rows(read_history(store, table)), spark_rows(read_history(batch_store, table)),
+                         table.schema.fieldNames())
+        for g in table.gold:
+            assert_same_rows(spark_rows(store.read_snapshot(g.name, g.schema)),
+                             spark_rows(batch_store.read_snapshot(g.name, g.schema)), g.schema.fieldNames())
+    candles = {r.candle_time.isoformat(): (r.candle_open, r.candle_close)
+               for r in store.read_snapshot("gold_stocks_candles", STOCK_HISTORY.gold[2].schema).collect()}
+    assert candles == {"2026-05-25": (9.0, 14.0)}
