@@ -162,5 +162,3 @@ def refresh_all_gold(spark: SparkSession, root: str, store_root: str | None = No
     """Scheduled run of both feeds, independently, into one store."""
     store = _store_for(spark, store_root, "refresh_all_gold")
     return refresh_all(store, tables.bronze_objects(spark, root))
-
-

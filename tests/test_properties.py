@@ -88,7 +88,6 @@ def test_history_and_candles_match_model(spark, ticks, parts, seed):
     assert_same_rows(got_c, model_candles(expected), candles.columns)
 
 
-
 _values = st.one_of(
     st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70),
     st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=6),

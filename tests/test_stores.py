@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 
-
 import datetime as dt
 
 import pandas as pd
@@ -94,8 +93,6 @@ def test_scheduled_run_history_equals_batch_history(spark, root, scratch_dir):
     assert_same_rows(got, spark_rows(ingest.silver_stocks_from_bronze(spark, root)), list(STOCK_HISTORY.schema.fieldNames()))
 
 
-
-
 def test_second_run_takes_only_new_keys(spark, data_dir, scratch_dir):
     import math
 
