@@ -6,9 +6,11 @@ Two kinds of table live under one root folder:
   datasets that only grow, optionally partitioned (the history by UTC date, so that
   insert-if-absent reads only the days a batch touches).
 * **Snapshot tables** (dashboard datasets, daily summaries): every refresh writes a
-  complete new version folder ``v00000001``, ``v00000002``, …; readers take the highest
-  version whose ``_SUCCESS`` marker exists. A table is therefore replaced atomically,
-  and a refresh never overwrites the files it is reading.
+  complete new version folder ``v00000001``, ``v00000002``, …, committed by Spark's
+  ``_SUCCESS`` marker, and then points the table's ``_LATEST`` file at it. Readers
+  follow the pointer (falling back to the highest committed version when it is
+  missing), so a table is replaced atomically, a refresh never overwrites the files it
+  is reading, and no reader lists the growing set of versions.
 
 Old versions are kept; removing them is left to the operator's retention policy.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
 _COMMITTED = "_SUCCESS"
+_POINTER = "_LATEST"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,18 +92,65 @@ class QuoteStore:
                     found.append(int(child[1:]))
         return sorted(found)
 
+    def _read_text(self, p: str) -> str | None:
+        """First line of a small file; None when it is missing or unreadable."""
+        fs, path = self._fs_path(p)
+        if not fs.exists(path):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        try:
+            stream = fs.open(path)
+            try:
+                return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            finally:
+                stream.close()
+        except Exception:
+            return None
+
+    def _write_text(self, p: str, text: str) -> None:
+        """Write (or rewrite in place) a one-line file.
+
+        A reader that meets a half-written pointer finds no committed version under it
+        and falls back to the highest committed version, so it never reads a partial
+        table.
+        """
+        fs, path = self._fs_path(p)
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def latest_version(self, name: str) -> int | None:
+        """The version the table's pointer names, else the highest committed one."""
+        pointed = self._read_text(f"{self.path(name)}/{_POINTER}")
+        if pointed and pointed.strip().isdigit():
+            version = int(pointed.strip())
+            if self._exists(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}/{_COMMITTED}"):
+                return version
+        versions = self.versions(name)
+        return versions[-1] if versions else None
+
     def read_snapshot(self, name: str, schema: T.StructType) -> DataFrame:
         """The latest committed version, or an empty table with ``schema``."""
-        versions = self.versions(name)
-        if not versions:
+        version = self.latest_version(name)
+        if version is None:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{_VERSION_PREFIX}{versions[-1]:08d}")
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}")
 
     def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version of a snapshot table; returns that version."""
-        taken = [int(c[1:]) for c in self._children(self.path(name)) if c.startswith(_VERSION_PREFIX) and c[1:].isdigit()]
-        version = (max(taken) + 1) if taken else 1
+        """Write ``df`` as the next version of a snapshot table and point the table at it.
+
+        Nothing is overwritten: when a stopped earlier attempt left the next version's
+        folder behind, the version after the highest existing folder is used instead.
+        """
+        version = (self.latest_version(name) or 0) + 1
+        if self._exists(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}"):
+            taken = [int(c[1:]) for c in self._children(self.path(name))
+                     if c.startswith(_VERSION_PREFIX) and c[1:].isdigit()]
+            version = max(taken) + 1
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}")
+        self._write_text(f"{self.path(name)}/{_POINTER}", str(version))
         return version
 
     # Write-once folders (one per batch), committed by Spark's _SUCCESS marker.

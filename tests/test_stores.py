@@ -148,3 +148,17 @@ def test_full_recompute_agrees_with_incremental_tables(spark, root, scratch_dir)
     refresh_gold(store, STOCK_HISTORY)
     for g in STOCK_HISTORY.gold:
         assert_same_rows(spark_rows(store.read_snapshot(g.name, g.schema)), before[g.name], g.schema.fieldNames())
+
+
+def test_snapshot_pointer_survives_a_stopped_write(spark, scratch_dir):
+    from quotelake.sources.store import QuoteStore
+
+    store = QuoteStore(spark, str(scratch_dir / "snap"))
+    assert store.replace("t", spark.range(3)) == 1
+    # A stopped attempt leaves an uncommitted folder for version 2 behind.
+    (scratch_dir / "snap" / "t" / "v00000002").mkdir()
+    assert store.read_snapshot("t", spark.range(0).schema).count() == 3
+    assert store.replace("t", spark.range(5)) == 3
+    assert store.read_snapshot("t", spark.range(0).schema).count() == 5
+    (scratch_dir / "snap" / "t" / "_LATEST").write_text("garbage")
+    assert store.read_snapshot("t", spark.range(0).schema).count() == 5
