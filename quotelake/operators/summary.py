@@ -39,6 +39,12 @@ def stock_daily_summary(history: DataFrame) -> DataFrame:
     })
 
 
+def day_moments(history: DataFrame, instrument: str, time: str, price: str) -> DataFrame:
+    """Per (instrument, UTC day) count, mean and m2 of the price: the treemap's inputs."""
+    rows = history.withColumn("trade_date", utc_date(time))
+    return rows.groupBy(instrument, "trade_date").agg(*_moments(price))
+
+
 def crypto_daily_summary(history: DataFrame) -> DataFrame:
     """Per coin and UTC day of ``last_updated_at``, with the day's latest update time."""
     rows = history.withColumn("trade_date", utc_date("last_updated_at"))

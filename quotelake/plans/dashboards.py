@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import gold, summary
 from quotelake.plans import history as jobs
+from quotelake.sources.store import shared_folder
 
 
 def stock_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -18,14 +19,30 @@ def stock_kpi(spark: SparkSession, root: str) -> DataFrame:
     return gold.stock_kpi(jobs.silver_stocks(spark, root))
 
 
+def treemap_in_one_pass(spark: SparkSession, history: DataFrame, instrument: str, time: str,
+                        price: str) -> DataFrame:
+    """The treemap with the history aggregated once.
+
+    The feed-wide latest day must be known before the latest-day means can be kept, so
+    a direct plan would deduplicate and scan the history twice. Here the history is
+    reduced once to per-(instrument, day) moments, and that small table (instruments
+    x days) is checkpointed to the shared checkpoint folder; the latest day and the
+    all-history volatility are then taken from it.
+    """
+    shared_folder(spark)
+    moments = summary.day_moments(history, instrument, time, price).checkpoint(eager=True)
+    return gold.present(summary.treemap_from_summary(moments, instrument), instrument)
+
+
 def stock_treemap(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day mean price with all-history volatility per symbol, ordered by symbol."""
-    return gold.present(gold.stock_treemap(jobs.silver_stocks(spark, root)), "symbol")
+    return treemap_in_one_pass(spark, jobs.silver_stocks(spark, root), "symbol", "market_timestamp", "current_price")
 
 
 def stock_treemap_market_key(spark: SparkSession, root: str) -> DataFrame:
     """The stock treemap over the history keyed by symbol and market time."""
-    return gold.present(gold.stock_treemap(jobs.silver_stocks_market_key(spark, root)), "symbol")
+    return treemap_in_one_pass(spark, jobs.silver_stocks_market_key(spark, root), "symbol", "market_timestamp",
+                               "current_price")
 
 
 def stock_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +72,7 @@ def crypto_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 def crypto_treemap(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day mean price with all-history volatility per coin."""
-    return gold.present(gold.crypto_treemap(jobs.silver_crypto(spark, root)), "crypto")
+    return treemap_in_one_pass(spark, jobs.silver_crypto(spark, root), "crypto", "last_updated_at", "usd_price")
 
 
 def crypto_volatility(spark: SparkSession, root: str) -> DataFrame:
