@@ -19,7 +19,7 @@ def stock_kpi(spark: SparkSession, root: str) -> DataFrame:
     return gold.stock_kpi(jobs.silver_stocks(spark, root))
 
 
-def treemap_in_one_pass(spark: SparkSession, history: DataFrame, instrument: str, time: str,
+def _treemap_in_one_pass(spark: SparkSession, history: DataFrame, instrument: str, time: str,
                         price: str) -> DataFrame:
     """The treemap with the history aggregated once.
 
@@ -36,12 +36,12 @@ def treemap_in_one_pass(spark: SparkSession, history: DataFrame, instrument: str
 
 def stock_treemap(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day mean price with all-history volatility per symbol, ordered by symbol."""
-    return treemap_in_one_pass(spark, jobs.silver_stocks(spark, root), "symbol", "market_timestamp", "current_price")
+    return _treemap_in_one_pass(spark, jobs.silver_stocks(spark, root), "symbol", "market_timestamp", "current_price")
 
 
 def stock_treemap_market_key(spark: SparkSession, root: str) -> DataFrame:
     """The stock treemap over the history keyed by symbol and market time."""
-    return treemap_in_one_pass(spark, jobs.silver_stocks_market_key(spark, root), "symbol", "market_timestamp",
+    return _treemap_in_one_pass(spark, jobs.silver_stocks_market_key(spark, root), "symbol", "market_timestamp",
                                "current_price")
 
 
@@ -72,7 +72,7 @@ def crypto_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 def crypto_treemap(spark: SparkSession, root: str) -> DataFrame:
     """Latest-day mean price with all-history volatility per coin."""
-    return treemap_in_one_pass(spark, jobs.silver_crypto(spark, root), "crypto", "last_updated_at", "usd_price")
+    return _treemap_in_one_pass(spark, jobs.silver_crypto(spark, root), "crypto", "last_updated_at", "usd_price")
 
 
 def crypto_volatility(spark: SparkSession, root: str) -> DataFrame:
