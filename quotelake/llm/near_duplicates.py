@@ -31,13 +31,17 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 #: Estimates of a pair at the threshold stay above this by five standard errors.
 LEAST_ESTIMATE = 0.5
-LIKELY_ESTIMATE = 0.75
+#: The same for the longer signatures that tell half-similar texts apart.
+FINE_HASHES = 1024
+LEAST_FINE_ESTIMATE = 0.67
 PLANES = ("p0", "p1", "p2", "p3")
 _SLICE = 2048
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, HASHES, np.uint32)
+_FINE_FACTORS = _rng.integers(0, 2**32, FINE_HASHES, np.uint32) | np.uint32(1)
+_FINE_SHIFTS = _rng.integers(0, 2**32, FINE_HASHES, np.uint32)
 _BAND_FACTORS = _rng.integers(0, 2**63, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 SIGNATURES = "doc_id long, n_shingles long, set_hash long, bands array<long>, p0 long, p1 long, p2 long, p3 long"
@@ -48,9 +52,9 @@ def shingle_set(text: np.ndarray) -> np.ndarray:
     return np.unique(bytetext.sequence_hashes(bytetext.word_hashes(text), SHINGLE_WORDS))
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, shifts: np.ndarray = _SHIFTS) -> np.ndarray:
     keys = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    lows = [(keys[i:i + _SLICE] * _FACTORS + _SHIFTS).min(axis=0) for i in range(0, len(keys), _SLICE)]
+    lows = [(keys[i:i + _SLICE] * factors + shifts).min(axis=0) for i in range(0, len(keys), _SLICE)]
     return np.minimum.reduce(lows)
 
 
@@ -107,19 +111,45 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.mapInArrow(_similar, "a long, b long")
 
 
-def _pairs_between_groups(members: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of one bucket in different groups, estimated at ``least`` or more.
+def _fine_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text in bytetext.texts(batch.column("text")):
+            low = _minima(shingle_set(text), _FINE_FACTORS, _FINE_SHIFTS)
+            bits = np.packbits(np.stack((low & 1, low >> 1 & 1)).astype(np.uint8), axis=1)
+            rows.append(bits.reshape(-1).view(np.int64).tolist())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "fine"])
+
+
+def _finely_estimated(a: Column, b: Column) -> Column:
+    half = FINE_HASHES // 64
+    unequal = F.aggregate(F.sequence(F.lit(0), F.lit(half - 1)), F.lit(0), lambda total, i: total + F.bit_count(
+        F.get(a, i).bitwiseXOR(F.get(b, i)).bitwiseOR(F.get(a, i + half).bitwiseXOR(F.get(b, i + half)))))
+    return (1 - unequal / F.lit(float(FINE_HASHES)) - 0.25) / 0.75
+
+
+def _pairs_between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different groups and may reach the threshold.
 
     In each bucket the members outside its most frequent group meet all the others; a
-    bucket whose members form one group is done.
+    bucket whose members form one group is done. Families of half-similar texts meet in
+    many buckets, so their signatures are refined first, and a pair counts only in the
+    lowest bucket that both share.
     """
     placed = materialize(members.join(groups, members["doc_id"] == groups["node"], "left")
                          .select("bucket", "doc_id", "bits", F.coalesce("component", "doc_id").alias("group")), "placed")
     mixed = (placed.groupBy("bucket").agg(F.mode("group").alias("main"), F.min("group").alias("lo"), F.max("group").alias("hi"))
              .where("lo <> hi").select("bucket", "main"))
     rest = placed.join(mixed, "bucket")
-    return (rest.where(F.col("group") != F.col("main")).alias("x").join(rest.alias("y"), "bucket")
-            .where((F.col("x.group") != F.col("y.group")) & (estimated_similarity("x.bits", "y.bits") >= least))
+    ids = materialize(rest.select("doc_id").distinct(), "ids")
+    fine = rows.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_fine_signatures, "doc_id long, fine array<long>")
+    profiles = materialize(fine.join(signed.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"), "profiles")
+    rest = materialize(rest.join(profiles, "doc_id"), "mixed")
+    x, y = rest.where(F.col("group") != F.col("main")).alias("x"), rest.alias("y")
+    close = (F.when(F.col("x.group") == F.col("y.group"), False).when(estimated_similarity("x.bits", "y.bits") < LEAST_ESTIMATE, False)
+             .when(_finely_estimated(F.col("x.fine"), F.col("y.fine")) < LEAST_FINE_ESTIMATE, False)
+             .otherwise(F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")))
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & close)
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
@@ -148,11 +178,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = materialize(confirmed(materialize(to_first, "pairs"), rows), "links")
 
-    # Members that the first comparison left in different groups: the likely links come first,
-    # so that few groups are left apart when every possible pair between them is compared.
-    for least in LIKELY_ESTIMATE, LEAST_ESTIMATE:
-        pairs = materialize(_pairs_between_groups(members, connected_components(links), least), "pairs")
-        links = materialize(links.union(confirmed(pairs, rows)), "links")
+    # What the first comparison left in different groups is compared across them.
+    apart = _pairs_between_groups(members, connected_components(links), firsts, rows)
+    links = links.union(confirmed(materialize(apart, "pairs"), rows))
 
     groups = connected_components(links.union(copies))
     component = F.coalesce("component", "doc_id")
