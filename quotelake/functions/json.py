@@ -29,6 +29,17 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
+def strict_json(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, else NULL.
+
+    Parsers stop at the end of the first value. Framed as the first element of an array
+    whose second is 0, a text with anything after its value no longer parses to that array.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(framed, "$[1]", "int") == 0) & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+
+
 def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_parsed") -> DataFrame:
     """Append the fields of ``schema`` decoded from column ``text``, plus ``reject_reason``.
 
@@ -42,6 +53,7 @@ def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _CORRUPT,
         "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": "false",
     }
     staged = df.withColumn(parsed, F.from_json(as_text, _parse_schema(schema), options))
     p = F.col(parsed)
@@ -49,7 +61,8 @@ def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_
     not_object = (
         p.isNull()
         | p[_CORRUPT].isNotNull()
-        | ~(trimmed.startswith("{") & trimmed.endswith("}"))
+        | ~trimmed.startswith("{")
+        | strict_json(as_text).isNull()
     )
     reason = (
         F.when(raw.isNull(), F.lit("null value"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelake.functions.time import in_time_range
+
 
 def round_half_even(col: Column | str, places: int) -> Column:
     """Round a double to ``places`` decimals the way the history tables store prices.
@@ -31,9 +33,9 @@ def usable_price(col: Column | str) -> Column:
 
 
 def usable_epoch(col: Column | str) -> Column:
-    """True when an epoch-seconds value is present and non-zero."""
+    """True when an epoch-seconds value is present, non-zero and within what timestamps hold."""
     col = F.col(col) if isinstance(col, str) else col
-    return col.isNotNull() & (col != 0)
+    return col.isNotNull() & (col != 0) & in_time_range(col)
 
 
 def divide_or_null(numerator: Column, denominator: Column) -> Column:

@@ -11,15 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def in_time_range(seconds: Column | str) -> Column:
+    """True for epoch seconds within the years 1 to 9999, which timestamps can hold."""
+    return _col(seconds).between(FIRST_SECOND, LAST_SECOND)
+
+
 def epoch_to_utc(seconds: Column | str) -> Column:
-    """Epoch seconds to a UTC wall-clock ``TIMESTAMP_NTZ``; NULL stays NULL, 0 is 1970-01-01."""
-    return F.timestamp_add("SECOND", _col(seconds), F.expr(_NTZ_EPOCH))
+    """Epoch seconds to a UTC wall-clock ``TIMESTAMP_NTZ``; 0 is 1970-01-01.
+
+    NULL, and seconds that no timestamp holds (such as milliseconds sent by mistake), give NULL.
+    """
+    return F.when(in_time_range(seconds), F.timestamp_add("SECOND", _col(seconds), F.expr(_NTZ_EPOCH)))
 
 
 def utc_to_epoch(ts: Column | str) -> Column:

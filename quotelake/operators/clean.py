@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import epoch_to_utc
+from quotelake.functions.time import in_time_range
 
 # Stock wire field -> staging/history column, in history column order.
 STOCK_RENAMES = {
@@ -39,7 +40,8 @@ def _price_checks(reason: Column | None, price: str) -> Column:
 
 def _time_checks(reason: Column, time: str) -> Column:
     t = F.col(time)
-    return reason.when(t.isNull(), F.lit(f"{time} missing")).when(t == 0, F.lit(f"{time} is zero"))
+    return reason.when(t.isNull(), F.lit(f"{time} missing")).when(t == 0, F.lit(f"{time} is zero")).when(
+        ~in_time_range(t), F.lit(f"{time} out of range"))
 
 
 def staging_reason(price: str, time: str) -> Column:
@@ -63,7 +65,7 @@ def crypto_reason() -> Column:
 def stageable(price: str, time: str) -> Column:
     """Staging test as plain conjuncts, so that the null tests reach the Parquet scan."""
     p, t = F.col(price), F.col(time)
-    return p.isNotNull() & t.isNotNull() & ~F.isnan(p) & (p != 0) & (t != 0)
+    return p.isNotNull() & t.isNotNull() & ~F.isnan(p) & (p != 0) & (t != 0) & in_time_range(t)
 
 
 def stage_stocks(messages: DataFrame, carry: Sequence[str] = ("seq",)) -> DataFrame:

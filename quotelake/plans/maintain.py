@@ -82,9 +82,9 @@ STOCK_DAY_STATE = T.StructType(
     schemas.STOCK_DAILY_SUMMARY.fields[:7]
     + [T.StructField(summary.FIRST_KEY, _KEY), T.StructField(summary.FIRST_PRICE, T.DoubleType()),
        T.StructField(summary.LAST_KEY, _KEY), T.StructField(summary.LAST_PRICE, T.DoubleType()),
-       T.StructField(THROUGH, T.LongType())]
+       T.StructField(THROUGH, T.MapType(T.StringType(), T.LongType()))]
 )
-CRYPTO_DAY_STATE = T.StructType(schemas.CRYPTO_DAILY_SUMMARY.fields + [T.StructField(THROUGH, T.LongType())])
+CRYPTO_DAY_STATE = T.StructType(schemas.CRYPTO_DAILY_SUMMARY.fields + [T.StructField(THROUGH, T.MapType(T.StringType(), T.LongType()))])
 DAILY_CANDLES = "daily_candles"
 STOCK_CANDLES_SCHEMA = schemas.STOCK_CANDLES
 
@@ -133,9 +133,10 @@ def _is_stock(table: HistoryTable) -> bool:
     return table.instrument == "symbol"
 
 
-def write_changes(store: QuoteStore, table: HistoryTable, candidates: DataFrame, batch: int) -> tuple[DataFrame, bool]:
+def write_changes(store: QuoteStore, table: HistoryTable, candidates: DataFrame, batch: int,
+                  job: str = "refresh") -> tuple[DataFrame, bool]:
     """Step 1: this batch's new history rows, written once; returns them and whether just written."""
-    folder = f"{table.name}_changes/batch={batch:012d}"
+    folder = f"{table.name}_changes/job={job}/batch={batch:012d}"
     fresh = not store.is_committed(folder)
     if fresh:
         dated = candidates.withColumn(DAY, utc_date(table.time))
@@ -160,21 +161,24 @@ def read_day_state(store: QuoteStore, table: HistoryTable) -> DataFrame:
     return store.read_snapshot(_state_name(table), schema)
 
 
-def merge_day_state(store: QuoteStore, table: HistoryTable, changes: DataFrame, batch: int) -> DataFrame:
+def merge_day_state(store: QuoteStore, table: HistoryTable, changes: DataFrame, batch: int,
+                    job: str = "refresh") -> DataFrame:
     """Step 3: merge the change log into the stored day state once; returns touched days."""
     rows = changes.drop(DAY)
     fresh = summary.stock_day_state(rows) if _is_stock(table) else summary.crypto_day_state(rows)
     touched = fresh.select(table.instrument, "trade_date")
     stored = read_day_state(store, table)
-    done = stored.agg(F.max(THROUGH)).first()[0]
-    if done is not None and done >= batch:
+    row = stored.select(THROUGH).first()  # every row holds the same marks
+    done = row[0] if row else {}
+    if done.get(job, -1) >= batch:
         return touched
     t = touched.select(F.col(table.instrument).alias("_i"), F.col("trade_date").alias("_d"))
     match = (stored[table.instrument] == t["_i"]) & stored["trade_date"].eqNullSafe(t["_d"])
     before = stored.join(t, match, "left_semi").drop(THROUGH)
     kept = stored.join(t, match, "left_anti").drop(THROUGH)
     merged = summary.merge_day_states(before.unionByName(fresh), table.instrument)
-    store.replace(_state_name(table), kept.unionByName(merged).withColumn(THROUGH, F.lit(batch).cast("long")))
+    marks = F.create_map(*(F.lit(v).cast(t) for mark in (done | {job: batch}).items() for v, t in zip(mark, ("string", "long"), strict=True)))
+    store.replace(_state_name(table), kept.unionByName(merged).withColumn(THROUGH, marks))
     return touched
 
 
@@ -209,13 +213,16 @@ def run_together(*steps: Callable[[], object]) -> list:
 
 
 def apply_batch(store: QuoteStore, table: HistoryTable, candidates: DataFrame, batch: int,
-                daily_candles: bool = False) -> None:
-    """Apply one batch of candidate rows through history, state and dashboard tables."""
-    changes, just_written = write_changes(store, table, candidates, batch)
+                daily_candles: bool = False, job: str = "refresh") -> None:
+    """Apply one batch of candidate rows through history, state and dashboard tables.
+
+    Batch numbers count within ``job``; jobs that share a store need different names.
+    """
+    changes, just_written = write_changes(store, table, candidates, batch, job)
     if changes.isEmpty():
         return
     append_changes(store, table, changes, just_written)
-    touched = merge_day_state(store, table, changes, batch)
+    touched = merge_day_state(store, table, changes, batch, job)
     newest = merge_latest(store, table, changes.drop(DAY))
     state = read_day_state(store, table).drop(THROUGH)
     kpi, treemap = table.gold[0], table.gold[1]

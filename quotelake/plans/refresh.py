@@ -60,12 +60,6 @@ def _extract(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> bool
     """Journal the current objects no earlier run has taken as run ``run``; False if none."""
     journal = f"{feed}_extract"
     extracted = store.read_appended(journal, EXTRACT_SCHEMA)
-    # Versions only grow, and every run takes all current keys, so writes at or below
-    # the highest taken version can only belong to taken keys; skipping them lets the
-    # Parquet scan prune by the version statistics instead of rereading the store.
-    taken_up_to = extracted.agg(F.max("version")).first()[0]
-    if taken_up_to is not None:
-        objects = objects.where(F.col("version") > F.lit(taken_up_to))
     fresh = bronze.new_objects(objects, feed, extracted.select("object_key"))
     store.append(journal, fresh.withColumn(RUN, F.lit(run).cast("long")), partition_by=[RUN])
     return not store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run).isEmpty()

@@ -95,7 +95,7 @@ def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None =
 def _as_objects(files: DataFrame, root: str) -> DataFrame:
     where = urlparse(root)
     marker = f"{where.netloc}{where.path}".rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))  # a plus sign is no space in a path
     start = F.instr(path, marker) + F.lit(len(marker))
     return files.select(
         path.substr(start, F.length(path)).alias("object_key"),

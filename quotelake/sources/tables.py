@@ -18,6 +18,9 @@ QUOTE_TOPIC = "quote_topic"
 BRONZE_OBJECTS = "bronze_objects"
 API_RESPONSES = "api_responses"
 
+#: Input read by one micro-batch, about.
+BATCH_BYTES = 16 * 1024**3
+
 _SCHEMAS = {
     STOCK_TICKS: T.StructType([T.StructField("seq", T.LongType())] + schemas.STOCK_MESSAGE.fields),
     COIN_TICKS: T.StructType([T.StructField("seq", T.LongType())] + schemas.CRYPTO_MESSAGE.fields),
@@ -66,8 +69,15 @@ def api_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream: files added later arrive as new micro-batches."""
-    reader = spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one input table as a file stream: files added later arrive as new micro-batches.
+
+    The table may be one file or a folder of files. Files of any age are taken, and a
+    micro-batch holds a bounded amount, so that a back-fill is not one huge batch.
+    """
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    # A pattern, unlike a plain path, may stand for a single file.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -66,6 +66,8 @@ class HistoryBatchWriter:
             batch.unpersist()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        # The query's id lives in its checkpoint, and batch numbers count within it.
+        job = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
         if self.feed == STOCK_FEED:
             rejects, candidates = clean.stock_rejects(batch), history.silver_stocks(clean.stage_stocks(batch))
         else:
@@ -73,9 +75,9 @@ class HistoryBatchWriter:
         self.store.overwrite_partitions(f"{self.feed}_stream_quarantine",
                                         rejects.withColumn(BATCH, F.lit(batch_id)), [BATCH])
         if self.gold or self.daily:
-            apply_batch(self.store, self.table, candidates, batch_id, daily_candles=self.daily)
+            apply_batch(self.store, self.table, candidates, batch_id, daily_candles=self.daily, job=job)
         elif self.changes:
-            log, just_written = write_changes(self.store, self.table, candidates, batch_id)
+            log, just_written = write_changes(self.store, self.table, candidates, batch_id, job)
             append_changes(self.store, self.table, log, just_written)
         else:
             load_history(self.store, self.table, candidates)

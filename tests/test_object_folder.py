@@ -26,20 +26,20 @@ def test_folder_objects_feed_the_scheduled_run(spark, scratch_dir):
                                                            "symbol": "AAA", "fetched_at": 1779717605}))
     _write(raw / "stocks/BBB/1779717605.json", json.dumps({"c": 50, "h": 51, "l": 49, "t": 1779717600,
                                                            "symbol": "BBB", "fetched_at": 1779717605}))
-    _write(raw / "stocks/TSLA/1777445144.json", json.dumps({"symbol": "TSLA", "price": 375.22,
+    _write(raw / "stocks/QUORN/1779717000.json", json.dumps({"symbol": "QUORN", "price": 41.5,
                                                             "fetched_at": 1777445144}))
     _write(raw / "stocks/manifest.txt", "not a quote")
     _write(raw / "stocks/AAA/1779717699.json.tmp", "{\"c\": 1")
     objects = bronze.read_object_folder(spark, str(raw))
     assert sorted(r.object_key for r in objects.collect()) == [
-        "stocks/AAA/1779717605.json", "stocks/BBB/1779717605.json", "stocks/TSLA/1777445144.json"]
+        "stocks/AAA/1779717605.json", "stocks/BBB/1779717605.json", "stocks/QUORN/1779717000.json"]
     store = QuoteStore(spark, str(scratch_dir / "store"))
     counts = {r.table: r.row_count for r in refresh.refresh_feed(store, objects, STOCK_FEED).collect()}
     assert counts["stock_staging"] == 2 and counts["silver_stocks"] == 2
     rows = {r.symbol: (r.day_high, r.day_low) for r in read_history(store, STOCK_HISTORY).collect()}
     assert rows == {"AAA": (10.12, 9.38), "BBB": (51.0, 49.0)}
     quarantine = spark.read.parquet(store.path("stock_quarantine"))
-    assert [r.object_key for r in quarantine.collect()] == ["stocks/TSLA/1777445144.json"]
+    assert [r.object_key for r in quarantine.collect()] == ["stocks/QUORN/1779717000.json"]
 
 
 def test_landed_store_keeps_last_record_per_key(spark, data_dir, scratch_dir):
