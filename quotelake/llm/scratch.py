@@ -5,9 +5,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.store import shared_folder
 
+#: Rows of a few narrow columns that every task may hold at once, some 30 MB.
+BROADCAST_ROWS = 300_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored narrow ``table``, marked for broadcast when it is counted to be small.
+
+    A join with it then leaves long texts where they are; a larger one joins by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path below the cluster's checkpoint folder that nothing else uses."""

@@ -30,12 +30,10 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from quotelake.llm.scratch import materialize, new_folder
+from quotelake.llm.scratch import broadcast_if_small, materialize, new_folder
 
 #: Payloads below this size are stored again instead of referring to an earlier copy.
 SHORTEST_REVISIT = 100
-#: Repeated payloads that may be known to every task at once, about 30 MB of digests.
-BROADCAST_DIGESTS = 300_000
 _PARTITION_BYTES = 128 * 1024**2
 _BATCH_BYTES = 16 * 1024**2
 _UNFINISHED = ".open"
@@ -118,9 +116,9 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFiles]:
         system, root = fs.FileSystem.from_uri(self.path)
         found = sorted((f for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.path.endswith(".warc")), key=lambda f: f.path)
-        groups, size = [], _PARTITION_BYTES
+        groups, size = [], 0
         for file in found:
-            if size + file.size > _PARTITION_BYTES:
+            if not groups or size + file.size > _PARTITION_BYTES:
                 groups.append(ArchiveFiles([]))
                 size = 0
             groups[-1].paths.append(file.path)
@@ -212,9 +210,7 @@ def crawl_records(pages: DataFrame) -> DataFrame:
             .withColumn("digest", F.sha2("payload", 256)))
     copied = (rows.where(F.octet_length("payload") >= SHORTEST_REVISIT).groupBy("digest")
               .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id"))
-    copied = materialize(copied, "copied")
-    if copied.count() <= BROADCAST_DIGESTS:  # the payloads then stay where they are
-        copied = F.broadcast(copied)
+    copied = broadcast_if_small(materialize(copied, "copied"))  # the payloads then stay where they are
     again = F.coalesce(F.col("first_id") != F.coalesce("page_id", F.lit(-1)), F.lit(False))
     return rows.join(copied, "digest", "left").select(
         page_urn(F.col("page_id")).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
