@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import bytetext
 from quotelake.llm.components import connected_components
-from quotelake.llm.scratch import materialize
+from quotelake.llm.scratch import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -104,7 +104,7 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = broadcast_if_small(materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids"))
     texts = materialize(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b"))
@@ -141,7 +141,7 @@ def _pairs_between_groups(members: DataFrame, groups: DataFrame, signed: DataFra
     mixed = (placed.groupBy("bucket").agg(F.mode("group").alias("main"), F.min("group").alias("lo"), F.max("group").alias("hi"))
              .where("lo <> hi").select("bucket", "main"))
     rest = placed.join(mixed, "bucket")
-    ids = materialize(rest.select("doc_id").distinct(), "ids")
+    ids = broadcast_if_small(materialize(rest.select("doc_id").distinct(), "ids"))
     fine = rows.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_fine_signatures, "doc_id long, fine array<long>")
     profiles = materialize(fine.join(signed.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"), "profiles")
     rest = materialize(rest.join(profiles, "doc_id"), "mixed")
