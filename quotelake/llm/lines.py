@@ -1,6 +1,6 @@
 """Removing lines that repeat across documents, exactly or within one edit.
 
-Lines are compared by their words in lower case, with every digit taken as 0. Two lines
+Lines are compared by their letters in lower case; digits and punctuation count as spaces. Two lines
 within one edit of each other agree in their first or in their second half, so each line
 is indexed under both halves, for its own length and for the next one, and only lines that
 meet under a half are compared. A crowded half is divided further: all text outside a slot
@@ -10,13 +10,11 @@ pattern never all meet each other.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
-from quotelake.llm.scratch import materialize
+from quotelake.llm.scratch import broadcast_if_small, materialize
 
 MOST_EDITS = 1
 #: Shorter lines (headings, list items, code) may repeat.
@@ -24,14 +22,12 @@ LEAST_CHARS = 24
 #: Lines that are compared with each other directly when they meet under one slot.
 CROWD = 8
 
-_NOT_WORDS = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
-_SLOTS = "array<struct<frame:int,lo:int,hi:int>>"
+_NOT_LETTERS = r"[\x00-\x09\x0B-\x60\x7B-\x7F]+"
 
 
 def comparable_lines(text: Column) -> Column:
     """The lines of a text reduced to what is compared."""
-    plain = F.translate(text, string.ascii_uppercase + "123456789", string.ascii_lowercase + "0" * 9)
-    return F.transform(F.split(F.regexp_replace(plain, _NOT_WORDS, " "), "\n"), F.btrim)
+    return F.transform(F.split(F.regexp_replace(F.lower(text), _NOT_LETTERS, " "), "\n"), F.btrim)
 
 
 def _outside(line: Column, slot: Column) -> Column:
@@ -58,7 +54,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     slots = F.concat(_halves(size, F.lit(0), size), _halves(size + 1, F.lit(0), size + 1))
     indexed = lines.select("line_id", F.explode(F.transform(slots, lambda s: _outside(F.col("line"), s))).alias("key"))
     met = indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    ids = materialize(indexed.join(met, "key", "left_semi").select("line_id").distinct(), "met")
+    ids = broadcast_if_small(materialize(indexed.join(met, "key", "left_semi").select("line_id").distinct(), "met"))
     texts = materialize(lines.join(ids, "line_id", "left_semi"), "lines")
 
     links = None
@@ -100,8 +96,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = (firsts.join(groups.join(lowest, "component"), "line_id", "left")
                 .where("n > 1 or kept is not null").select("line_id", F.coalesce("kept", "place").alias("kept")))
     gone = (rows.select("row_id", "number", "line_id", "place").join(repeated, "line_id").where("place <> kept")
-            .groupBy("row_id").agg(F.array_sort(F.collect_set("number")).alias("removed_lines")))
-    kept = documents.drop("removed_lines").withColumn("_row_id", F.xxhash64("doc_id", "text")).join(gone, F.col("_row_id") == gone["row_id"], "left")
+            .groupBy(F.col("row_id").alias("_gone_id")).agg(F.array_sort(F.collect_set("number")).alias("removed_lines")))
+    kept = documents.drop("removed_lines").withColumn("_row_id", F.xxhash64("doc_id", "text")).join(gone, F.col("_row_id") == F.col("_gone_id"), "left")
     lines = F.split(F.col("text").cast("string"), "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
