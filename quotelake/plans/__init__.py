@@ -17,8 +17,6 @@ SAME_RESULT = {
     "stream_silver_crypto": "silver_crypto",
     "stream_refresh_stocks": "stock_kpi",
     "stream_refresh_crypto": "crypto_kpi",
-    "stream_late_quotes": "stock_candles",
-    "stream_daily_candles": "stock_candle_history",
     "store_stock_kpi": "stock_kpi",
     "store_crypto_kpi": "crypto_kpi",
     "merge_daily_summaries": "stock_volatility",
