@@ -25,9 +25,9 @@ CROWD = 8
 _NOT_LETTERS = r"[\x00-\x09\x0B-\x60\x7B-\x7F]+"
 
 
-def comparable_lines(text: Column) -> Column:
-    """The lines of a text reduced to what is compared."""
-    return F.transform(F.split(F.regexp_replace(F.lower(text), _NOT_LETTERS, " "), "\n"), F.btrim)
+def comparable(text: Column) -> Column:
+    """A text whose lines are reduced to what is compared, but for spaces around them."""
+    return F.regexp_replace(F.lower(text), _NOT_LETTERS, " ")
 
 
 def _outside(line: Column, slot: Column) -> Column:
@@ -45,20 +45,29 @@ def _halves(frame: Column, lo: Column, hi: Column) -> Column:
     return F.array(slot(lo, middle), slot(middle, hi))
 
 
+def _slots(line: Column) -> Column:
+    """Both halves of ``line``, for pairs in which it is the longer and the shorter one."""
+    size = F.length(line)
+    return F.concat(_halves(size, F.lit(0), size), _halves(size + 1, F.lit(0), size + 1))
+
+
+def _half_hashes(line: Column) -> dict[str, Column]:
+    """Hashes under which ``line`` meets lines that share a half with it, for the frames of ``_slots``."""
+    hashes = {}
+    for name, frame in (("longer", F.length(line)), ("shorter", F.length(line) + 1)):
+        middle = (frame / 2).cast("int")
+        hashes[f"{name}_front"] = F.xxhash64(F.lit(0), frame, F.left(line, middle))
+        hashes[f"{name}_back"] = F.xxhash64(F.lit(1), frame, F.right(line, frame - middle))
+    return hashes
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``lines`` (line_id, line) within one edit.
 
     Not every pair is listed: lines that differ in one single place are linked to the first.
     """
-    size = F.length("line")
-    slots = F.concat(_halves(size, F.lit(0), size), _halves(size + 1, F.lit(0), size + 1))
-    indexed = lines.select("line_id", F.explode(F.transform(slots, lambda s: _outside(F.col("line"), s))).alias("key"))
-    met = indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    ids = broadcast_if_small(materialize(indexed.join(met, "key", "left_semi").select("line_id").distinct(), "met"))
-    texts = materialize(lines.join(ids, "line_id", "left_semi"), "lines")
-
     links = None
-    waiting = texts.select("line_id", "line", F.explode(slots).alias("slot"))
+    waiting = lines.select("line_id", "line", F.explode(_slots(F.col("line"))).alias("slot"))
     while True:
         keyed = waiting.withColumn("key", _outside(F.col("line"), F.col("slot")))
         crowds = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("line_id").alias("first_id")).where("n > 1")
@@ -76,6 +85,18 @@ def near_lines(lines: DataFrame) -> DataFrame:
         waiting = crowded.select("line_id", "line", F.explode(_halves(F.col("slot.frame"), F.col("slot.lo"), F.col("slot.hi"))).alias("slot"))
 
 
+def _lines_that_meet(firsts: DataFrame, halves: list[str], rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line_id, line) of the lines that share a half with another; only their text is read."""
+    keyed = firsts.select("line_id", "place", F.explode(F.array(*halves)).alias("key"))
+    met = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    ids = keyed.join(met, "key", "left_semi").select("line_id", "place").distinct()
+    places = materialize(rows.join(ids, ["line_id", "place"], "left_semi").groupBy("line_id")
+                         .agg(F.min(F.struct("row_id", "number")).alias("at")).select("line_id", "at.*"), "met")
+    lines = texts.select("row_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    found = lines.join(broadcast_if_small(places), ["row_id", "number"]).select("line_id", F.btrim(comparable(F.col("line"))).alias("line"))
+    return materialize(found.dropDuplicates(["line_id"]), "lines")
+
+
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text, any others) without lines that an earlier place holds.
 
@@ -85,12 +106,15 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     compared characters always stay. Null and empty texts stay as they are. Rows without
     doc_id come last in order; rows that repeat a doc_id and text lose the same lines.
     """
-    rows = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(str(2**63)).cast("decimal(20,0)")).alias("doc"),
-                            F.posexplode(comparable_lines(F.col("text").cast("string"))).alias("number", "line"))
-    rows = rows.where(F.length("line") >= LEAST_CHARS).select(
-        "row_id", "number", "line", F.xxhash64("line").alias("line_id"), (F.col("doc") * F.lit(2**31) + F.col("number")).cast("decimal(38,0)").alias("place"))
-    firsts = materialize(rows.groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n")), "firsts")
-    links = near_lines(rows.join(firsts.select("line_id", "place"), ["line_id", "place"], "left_semi").select("line_id", "line").dropDuplicates(["line_id"]))
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row_id"), F.col("doc_id").cast("decimal(20,0)").alias("doc"), F.col("text").cast("string").alias("text"))
+    # The outer form: for the plain one the optimizer adds a filter that prepares every text once more.
+    rows = (texts.select("row_id", F.coalesce("doc", F.lit(str(2**63)).cast("decimal(20,0)")).alias("doc"), F.posexplode_outer(F.split(comparable(F.col("text")), "\n")).alias("number", "line"))
+            .select("row_id", "doc", "number", F.explode(F.array(F.btrim("line"))).alias("line")).where(F.length("line") >= LEAST_CHARS))
+    halves = _half_hashes(F.col("line"))
+    rows = materialize(rows.select("row_id", "number", F.xxhash64("line").alias("line_id"), (F.col("doc") * F.lit(2**31) + F.col("number")).cast("decimal(38,0)").alias("place"),
+                                   *[hashed.alias(name) for name, hashed in halves.items()]), "lines")
+    firsts = materialize(rows.groupBy("line_id").agg(F.min("place").alias("place"), F.count("*").alias("n"), *[F.min(name).alias(name) for name in halves]), "firsts")
+    links = near_lines(_lines_that_meet(firsts, list(halves), rows, texts))
     groups = materialize(connected_components(links), "groups").withColumnRenamed("node", "line_id")
     lowest = groups.join(firsts, "line_id").groupBy("component").agg(F.min("place").alias("kept"))
     repeated = (firsts.join(groups.join(lowest, "component"), "line_id", "left")
@@ -98,9 +122,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     gone = (rows.select("row_id", "number", "line_id", "place").join(repeated, "line_id").where("place <> kept")
             .groupBy(F.col("row_id").alias("_gone_id")).agg(F.array_sort(F.collect_set("number")).alias("removed_lines")))
     kept = documents.drop("removed_lines").withColumn("_row_id", F.xxhash64("doc_id", "text")).join(gone, F.col("_row_id") == F.col("_gone_id"), "left")
-    lines = F.split(F.col("text").cast("string"), "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+    stay = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
+    # The outer transform splits the text once, not once for each line that stays.
+    joined = F.transform(F.array(F.split(F.col("text").cast("string"), "\n")), lambda lines: F.array_join(F.transform(stay(lines), lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(joined[0])
     return kept.withColumn("text", text).withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))).select(
         *[c for c in documents.columns if c != "removed_lines"], "removed_lines")
 
