@@ -82,15 +82,13 @@ def store_stock_candles_daily(spark: SparkSession, root: str) -> DataFrame:
     return replay.daily_refreshed_candles(_stock_history(tables.stock_ticks(spark, root)))
 
 
-def merge_daily_summaries(spark: SparkSession, root: str, split_seq: Column | None = None,
-                          store_root: str | None = None) -> DataFrame:
-    """Volatility per symbol from a stored daily summary refreshed only on touched days.
+def _stored_summary(spark: SparkSession, root: str, split_seq: Column | None, store: QuoteStore) -> DataFrame:
+    """The stored per-day stock summary after a first load and one refresh of touched days.
 
     The summary is first stored from the messages before ``split_seq``; the later
     messages then touch some (symbol, market day) pairs, which alone are recomputed
-    from the whole history and replaced. Volatility is derived from the summary.
+    from the whole history and replaced.
     """
-    store = QuoteStore(spark, store_root) if store_root else fresh_store(spark, "merge_daily_summaries")
     messages = tables.stock_ticks(spark, root)
     split = split_seq if split_seq is not None else middle_seq(messages)
     name, schema = "stock_daily_summary", schemas.STOCK_DAILY_SUMMARY
@@ -100,4 +98,18 @@ def merge_daily_summaries(spark: SparkSession, root: str, split_seq: Column | No
     refreshed = summary.refresh_summary(store.read_snapshot(name, schema), _stock_history(messages), touched,
                                         "symbol", "market_timestamp", summary.stock_daily_summary)
     store.replace(name, refreshed)
-    return summary.volatility_from_summary(store.read_snapshot(name, schema), "symbol")
+    return store.read_snapshot(name, schema)
+
+
+def merge_daily_summaries(spark: SparkSession, root: str, split_seq: Column | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Volatility per symbol from a stored daily summary refreshed only on touched days."""
+    store = QuoteStore(spark, store_root) if store_root else fresh_store(spark, "merge_daily_summaries")
+    return summary.volatility_from_summary(_stored_summary(spark, root, split_seq, store), "symbol")
+
+
+def stock_summary_treemap(spark: SparkSession, root: str, split_seq: Column | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """The stock treemap from the stored daily summary alone, refreshed only on touched days."""
+    store = QuoteStore(spark, store_root) if store_root else fresh_store(spark, "stock_summary_treemap")
+    return gold.present(summary.treemap_from_summary(_stored_summary(spark, root, split_seq, store), "symbol"), "symbol")
