@@ -1,6 +1,7 @@
 """Removing lines that repeat across documents, exactly or within one edit.
 
-Lines are compared by their letters in lower case; digits and punctuation count as spaces. Two lines
+Lines are compared by their words and numbers in lower case; punctuation counts as spaces.
+Lines with different numbers, such as rows of a table, are never copies. Two lines
 within one edit of each other agree in their first or in their second half, so each line
 is indexed under both halves, for its own length and for the next one, and only lines that
 meet under a half are compared. A crowded half is divided further: all text outside a slot
@@ -22,21 +23,26 @@ LEAST_CHARS = 24
 #: Lines that are compared with each other directly when they meet under one slot.
 CROWD = 8
 
-_NOT_LETTERS = r"[\x00-\x09\x0B-\x60\x7B-\x7F]+"
+_NOT_WORDS = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def comparable(text: Column) -> Column:
     """A text whose lines are reduced to what is compared, but for spaces around them."""
-    return F.regexp_replace(F.lower(text), _NOT_LETTERS, " ")
+    return F.regexp_replace(F.lower(text), _NOT_WORDS, " ")
+
+
+def _numbers(line: Column) -> Column:
+    """The digits of ``line``, in order; an edit may change none of them."""
+    return F.regexp_replace(line, "[^0-9]+", " ")
 
 
 def _outside(line: Column, slot: Column) -> Column:
-    """A hash of the frame, the slot and all text of ``line`` outside it.
+    """A hash of the frame, the slot, all text of ``line`` outside it and all its numbers.
 
     A frame is the length of the longer line of a pair. The shorter one lacks a character
     inside the slot, so what follows the slot is counted from the end.
     """
-    return F.xxhash64(slot["frame"], slot["lo"], slot["hi"], F.left(line, slot["lo"]), F.right(line, slot["frame"] - slot["hi"]))
+    return F.xxhash64(slot["frame"], slot["lo"], slot["hi"], _numbers(line), F.left(line, slot["lo"]), F.right(line, slot["frame"] - slot["hi"]))
 
 
 def _halves(frame: Column, lo: Column, hi: Column) -> Column:

@@ -108,13 +108,21 @@ def test_repeated_lines_leave_later_documents(spark):
     assert got == {1: (f"{own[0]}\n{shared}", []), 2: (f"{own[1]}\nshort", [0]), 3: (f"short\n{own[2]}", [1]), 4: (None, []), 5: ("", [])}
 
 
-def test_the_least_length_counts_letters_without_outer_spaces(spark):
+def test_the_least_length_leaves_out_outer_punctuation(spark):
     short, long = "a" * 11 + " " + "b" * 11, "a" * 11 + " " + "b" * 12
-    docs = spark.createDataFrame([(i, f"9 {short}.\n-- {long}!") for i in (1, 2)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"* {short}.\n-- {long}!") for i in (1, 2)], "doc_id long, text string")
     got = {r.doc_id: r.removed_lines for r in lines.without_repeated_lines(docs).collect()}
     assert got == {1: [], 2: [1]}
 
 
+def test_numbers_count_in_lines(spark):
+    notice = "Licensed under CC BY-NC 4.0."
+    row = "harvest of the northern valley in tons {} and {}"
+    docs = [f"{notice}\n{row.format(1200 + i, 7)}\n{row.format(55, 3 * i)}" for i in range(12)]
+    got = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in got} == {i: [0] if i else [] for i in range(12)}
+
+
 def test_crowded_lines_are_all_linked(spark):
     rng = random.Random(6)
     base = prose(rng, 20)
