@@ -2,8 +2,9 @@
 
 A text is reduced to lower-case words with one space between. Hundreds of expressions,
 made from the table of licenses below and a few ways of citing one, are tried on it, each
-only if the text holds the license's keyword, and none at all if the text holds no word
-that license statements use. Where detections overlap, one inside another gives way unless
+only if the text holds a keyword of the rule, and none at all if the text holds no anchor.
+Whatever an expression can match holds a keyword of its rule and an anchor, so both only
+save work. Where detections overlap, one inside another gives way unless
 its rule has the higher priority.
 """
 
@@ -20,14 +21,16 @@ from quotelake.llm.cleaning import let
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases reported at every place, whatever else is found there, and their labels.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
-#: A text without any of these holds no license statement.
-ANCHORS = ("licen", "spdx", "cc by", "cc0", "copyright", "copyleft", "public domain", "creative commons", "permission is hereby", "all rights reserved")
+#: Every match of a phrase or signature holds one of these.
+ANCHORS = ("licen", "released under", "distributed under", "available under", "published under", "cc by", "cc0", "creative commons", "mit no attribution",
+           "copyleft", "public domain", "all rights reserved", "redistribution and use", "is free software", "permission to use", "permission is hereby",
+           "unencumbered", "software is provided as is")
 #: No signature matches more words than this.
 LONGEST_SIGNATURE = 24
 
-# label | keyword | identifier in license tags, in words | title in prose, as an expression over words
+# label | keywords of the title, one for each alternative | identifier in license tags, in words | title in prose, as an expression over words
 LICENSES = """
-0bsd | bsd | 0bsd | (bsd )?zero clause (bsd )?license
+0bsd | zero clause | 0bsd | (bsd )?zero clause (bsd )?license
 afl-3.0 | academic | afl 3 0 | academic free license( version| v)? 3( 0)?
 agpl-3.0 | affero | agpl 3 0( only| or later)? | gnu affero general public license( version| v)? ?3( 0)?
 apache-1.1 | apache | apache 1 1 | apache (software )?license( version| v)? 1 1
@@ -40,8 +43,8 @@ bsd-4-clause | bsd | bsd 4 clause | (bsd 4 clause|original bsd) license
 bsl-1.0 | boost | bsl 1 0 | boost software license( version| v)?( 1( 0)?)?
 busl-1.1 | business source | busl 1 1 | business source license( version| v)?( 1 1)?
 cc0-1.0 | cc0 | cc0 1 0 | cc0( 1 0)?( universal)?( public domain dedication)?
-cc-by-3.0 | by | cc by 3 0 | (cc by|creative commons attribution) 3 0( unported| international)?
-cc-by-4.0 | by | cc by 4 0 | (cc by|creative commons attribution) 4 0( international)?
+cc-by-3.0 | cc by/creative commons | cc by 3 0 | (cc by|creative commons attribution) 3 0( unported| international)?
+cc-by-4.0 | cc by/creative commons | cc by 4 0 | (cc by|creative commons attribution) 4 0( international)?
 cc-by-nc-4.0 | nc | cc by nc 4 0 | cc by nc 4 0( international)?
 cc-by-nc-nd-4.0 | nd | cc by nc nd 4 0 | cc by nc nd 4 0( international)?
 cc-by-nc-sa-4.0 | sa | cc by nc sa 4 0 | cc by nc sa 4 0( international)?
@@ -65,7 +68,7 @@ isc | isc | isc | isc license
 lgpl-2.1 | lesser general | lgpl 2 1( only| or later)? | gnu lesser general public license( version| v)? ?2( 1)?
 lgpl-3.0 | lesser general | lgpl 3 0( only| or later)? | gnu lesser general public license( version| v)? ?3( 0)?
 lppl-1.3c | latex | lppl 1 3c | latex project public license( version| v)?( 1 3c?)?
-mit | mit | mit | (mit|expat) (x11 )?license
+mit | mit/expat | mit | (mit|expat) (x11 )?license
 mit-0 | attribution | mit 0 | mit no attribution( license)?
 mpl-1.1 | mozilla | mpl 1 1 | mozilla public license( version| v)? 1 1
 mpl-2.0 | mozilla | mpl 2 0 | mozilla public license( version| v)? 2( 0)?
@@ -78,7 +81,7 @@ ofl-1.1 | font | ofl 1 1 | (sil )?open font license( version| v)?( 1 1)?
 osl-3.0 | open software | osl 3 0 | open software license( version| v)?( 3( 0)?)?
 php-3.01 | php | php 3 01 | php license( version| v)?( 3 01)?
 postgresql | postgresql | postgresql | postgresql licen[cs]e
-psf-2.0 | python | psf 2 0 | (python software foundation|psf) license( agreement)?( version| v)?( 2)?
+psf-2.0 | python/psf | psf 2 0 | (python software foundation|psf) license( agreement)?( version| v)?( 2)?
 sspl-1.0 | server side | sspl 1 0 | server side public license( version| v)?( 1( 0)?)?
 unlicense | unlicense | unlicense | the unlicense
 upl-1.0 | universal permissive | upl 1 0 | universal permissive license( version| v)?( 1( 0)?)?
@@ -110,12 +113,12 @@ CITATIONS = (("spdx license identifier ({tag})", True, 3, 1.0), (_GRANTED + "({t
              (_GRANTED + "({title})", False, 2, 0.9), ("({title})", False, 1, 0.7), ("license ({tag})", True, 1, 0.6))
 
 
-def signatures() -> list[tuple[str, str, str, int, float]]:
-    """(label, keyword, expression over words, priority, certainty) of every rule, in order."""
+def signatures() -> list[tuple[str, list[str], str, int, float]]:
+    """(label, keywords, expression over words, priority, certainty) of every rule, in order."""
     licenses, sentences = ([line.split(" | ") for line in table.strip().splitlines()] for table in (LICENSES, SENTENCES))
-    return [(label, tag.split()[0] if by_tag else keyword, form.format(tag=tag, title=title), priority, sure)
-            for label, keyword, tag, title in licenses for form, by_tag, priority, sure in CITATIONS
-            ] + [(label, keyword, text, 2, 0.8) for label, keyword, text in sentences]
+    return [(label, tag.split()[:1] if by_tag else keywords.split("/"), form.format(tag=tag, title=title), priority, sure)
+            for label, keywords, tag, title in licenses for form, by_tag, priority, sure in CITATIONS
+            ] + [(label, [keyword], text, 2, 0.8) for label, keyword, text in sentences]
 
 
 def plain_words(text: Column) -> Column:
@@ -170,7 +173,7 @@ def license_detections(documents: DataFrame) -> DataFrame:
     detections the certainty of their rule. A null or empty text has no words and neither.
     Repeated rows are scanned alike, other columns are ignored.
     """
-    rules = F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip((i, *rule), ("rule", "label", "keyword", "text", "priority", "sure"), strict=True)))
+    rules = F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip((i, *rule), ("rule", "label", "keywords", "text", "priority", "sure"), strict=True)))
                       for i, rule in enumerate(signatures())))
     words = F.col("words")
     rows = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
@@ -189,7 +192,7 @@ def license_detections(documents: DataFrame) -> DataFrame:
             p["first_word"].alias("from"), p["last_word"].alias("to"), r["priority"].alias("priority"), r["rule"].alias("rule"), r["label"].alias("label"), r["sure"].alias("sure")))))
         return let(F.array_sort(found), lambda ordered: _unsuppressed(ordered, tried))
 
-    detections = let(F.filter(rules, lambda r: words.contains(r["keyword"])), detect)
+    detections = let(F.filter(rules, lambda r: F.exists(r["keywords"], words.contains)), detect)
     return rows.select("doc_id", "n_words", F.when(relevant, phrases).otherwise(F.array()).alias("phrases"), F.when(relevant, F.transform(detections, lambda d: F.struct(
         d["label"].alias("label"), d["from"].alias("first_word"), d["to"].alias("last_word"), d["sure"].alias("sure")))).otherwise(F.array()).alias("detections"))
 

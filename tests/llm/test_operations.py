@@ -155,6 +155,47 @@ def test_licenses(spark):
     assert len(licenses.signatures()) > 200
 
 
+def expansions(expression: str) -> list[str]:
+    """Every text that an expression of groups, alternatives, ``?`` and letter classes matches."""
+    at = 0
+
+    def alternatives() -> list[str]:
+        nonlocal at
+        done, now = [], [""]
+        while at < len(expression) and expression[at] != ")":
+            sign, at = expression[at], at + 1
+            if sign == "|":
+                done, now = done + now, [""]
+                continue
+            part = [sign]
+            if sign == "(":
+                part, at = alternatives(), at + 1
+            elif sign == "[":
+                end = expression.index("]", at)
+                part, at = list(expression[at:end]), end + 1
+            if expression[at:at + 1] == "?":
+                part, at = ["", *part], at + 1
+            now = [a + b for a in now for b in part]
+        return done + now
+
+    return alternatives()
+
+
+def test_every_license_statement_holds_a_keyword_and_an_anchor():
+    for _, keywords, expression, _, _ in licenses.signatures():
+        for text in expansions(expression):
+            assert any(k in text for k in keywords), (text, keywords)
+            assert any(a in text for a in licenses.ANCHORS), text
+
+
+def test_licenses_without_the_word_license(spark):
+    texts = {"Released under GPL-3.0": "gpl-3.0", "Distributed under the terms of the MIT": "mit", "The Expat License": "mit", "PSF License": "psf-2.0",
+             "It is free software; you can redistribute it and/or modify it": "gpl",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.license_labels(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_url_rules_and_reputation(spark):
     cases = {"https://A.Example.net/en/1?x": "allow", "http://x.net/": "block", "http://example.com/de/1": "block", "http://sub.org/fr/": "allow", None: "allow", "no scheme": "allow"}
     rows = [(i, u, None) for i, u in enumerate(cases)] + [(100 + i, f"http://casino.example.com/en/{i}", "") for i in range(60)]
