@@ -3,11 +3,13 @@
 An item of n characters may differ in up to n / 25 edits. Cut into one piece more than
 that, at least one piece of every such copy is unharmed, so an automaton over all pieces
 finds the places worth checking in one pass over a text. Each place is then verified by
-Myers' bit-parallel edit distance, which keeps a whole item in one integer.
+Myers' bit-parallel edit distance, which keeps a whole item in one integer. Short items
+count only as exact copies between word boundaries.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -18,13 +20,16 @@ from pyspark.sql import functions as F
 
 #: Characters of an item per allowed edit.
 CHARS_PER_EDIT = 25
-#: Shorter items say too little: ordinary text would contain them by chance.
-SHORTEST_ITEM = 40
+#: Shorter items must be copied exactly: ordinary text would come within an edit of them by chance.
+SHORTEST_EDITED = 40
 #: Items are broadcast in blocks of at most so many characters, each with a pass of its own.
 BLOCK_CHARS = 20_000_000
 
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32 for c in range(256))
 
+#: Letters of scripts without spaces between words (Thai to Khmer, kana, Han): any place beside one is a boundary.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]")
+
 MATCHES = "doc_id long, item_id long, edits int, first_word long"
 
 
@@ -54,6 +59,12 @@ def closest(item: str, text: str, start: int, end: int) -> tuple[int, int]:
     return best
 
 
+def is_boundary(text: str, at: int) -> bool:
+    """Whether no word of ``text`` goes on across place ``at``."""
+    beside = text[max(0, at - 1):at + 1]
+    return at in (0, len(text)) or not beside.isalnum() or bool(_UNSPACED.search(beside))
+
+
 class ItemSearch:
     """Searches texts for one block of (item_id, plain text) items."""
 
@@ -66,7 +77,7 @@ class ItemSearch:
 
         places = defaultdict(list)
         for number, (_, item) in enumerate(self.items):
-            parts = len(item) // CHARS_PER_EDIT + 1
+            parts = len(item) // CHARS_PER_EDIT + 1 if len(item) >= SHORTEST_EDITED else 1
             edges = [len(item) * k // parts for k in range(parts + 1)]
             for a, b in zip(edges, edges[1:], strict=False):
                 places[item[a:b]].append((number, b))
@@ -79,9 +90,14 @@ class ItemSearch:
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """(item_id, edits, first word) of the best place of every item that the text holds."""
         regions: dict[int, list[list[int]]] = defaultdict(list)
+        exact: dict[int, int] = {}
         for end, uses in self._pieces.iter(text):
             for number, offset in uses:
                 size = len(self.items[number][1])
+                if size < SHORTEST_EDITED:
+                    if number not in exact and is_boundary(text, end + 1 - size) and is_boundary(text, end + 1):
+                        exact[number] = end + 1 - size
+                    continue
                 spare = size // CHARS_PER_EDIT
                 start = end + 1 - offset - spare
                 known = regions[number]
@@ -89,6 +105,8 @@ class ItemSearch:
                     known[-1] = [min(start, known[-1][0]), max(known[-1][1], start + size + 2 * spare)]
                 else:
                     known.append([start, start + size + 2 * spare])
+        for number, start in exact.items():
+            yield self.items[number][0], 0, text.count(" ", 0, start)
         for number, spans in regions.items():
             item_id, item = self.items[number]
             edits, end = min(closest(item, text, max(0, a), min(len(text), b)) for a, b in spans)
@@ -100,7 +118,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         item = plain(row[1])
-        if len(item) >= SHORTEST_ITEM:
+        if item:
             block.append((row[0], item))
             size += len(item)
         if size >= BLOCK_CHARS:
@@ -114,8 +132,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Case of A-Z, punctuation and spacing do not count as edits. ``first_word`` is
-    about where the best copy starts, in words from 0. Null and empty texts match nothing,
-    nor do items of fewer than 40 characters. Repeated rows give repeated matches.
+    about where the best copy starts, in words from 0. Null and empty texts match nothing.
+    Items of fewer than 40 characters match only whole words, without edits; leave out of
+    ``benchmark`` what any text may say. Repeated rows give repeated matches.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -98,6 +98,21 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect()] == [(1, 7)]
 
 
+def test_short_items_are_found_as_whole_words():
+    items = [(1, "who wrote it"), (2, "what is the capital of old sweden"), (3, "水为什么会结冰"), (4, "été")]
+    search = decontamination.ItemSearch(items)
+    found = lambda text: sorted(search.matches(decontamination.plain(text)))
+    assert found("So: who wrote it? What is the capital of old Sweden?") == [(1, 0, 1), (2, 0, 4)]
+    assert found("who wrote italics, what is the capital of old Swedes, étés") == []
+    assert found("他问：水为什么会结冰呢？ été") == [(3, 0, 0), (4, 0, 1)]
+
+
+def test_short_benchmark_items_reach_the_search(spark):
+    docs = spark.createDataFrame([(1, "Tell me: who wrote it?")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote it?"), (8, "?"), (9, None)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.benchmark_matches(docs, items).collect()] == [(1, 7, 0, 2)]
+
+
 def test_repeated_lines_leave_later_documents(spark):
     rng = random.Random(5)
     shared, own = prose(rng, 20), [prose(rng, 20) for _ in range(3)]
