@@ -1,11 +1,11 @@
 """Strict JSON decoding and null-keeping JSON encoding of whole columns.
 
-Decoding runs inside the JVM with ``from_json`` against a declared schema; nothing is
-parsed row by row in Python. A record decodes only when it is valid UTF-8, a single JSON
-object, and every present field has its declared type: numbers for doubles, integers
-for longs, strings for strings. Absent fields and explicit nulls give NULL, unknown
-fields are ignored. Quoted numbers, a bare ``NaN``, truncated text and non-objects are
-rejected with a reason instead of failing the job.
+Decoding runs inside the JVM; nothing is parsed row by row in Python. Each text is parsed
+once, into a VARIANT, from which typed fields are read. A record decodes only when it is
+valid UTF-8, a single JSON object, and every present field has its declared type: numbers
+for doubles, integers for longs, strings for strings. Absent fields and explicit nulls give
+NULL, unknown fields are ignored. Quoted numbers, a bare ``NaN``, truncated text and
+non-objects are rejected with a reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -15,29 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REASON = "reject_reason"
-_CORRUPT = "_corrupt_record"
-_WS = " \t\n\r"
+NULL_VALUE, INVALID_UTF8, NO_OBJECT = "null value", "invalid utf-8", "not a json object"
+_DECODED = "_decoded"
 
 
-def _parse_schema(schema: T.StructType) -> T.StructType:
-    # String fields are read as VARIANT so that a number or object in their place can
-    # be told apart from a real string; from_json would otherwise stringify it.
-    fields = [
-        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
-        for f in schema.fields
-    ]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+def with_document(df: DataFrame, text: Column, name: str = "_doc") -> DataFrame:
+    """``df`` with column ``name``, the VARIANT of a text that is one JSON value, else NULL.
 
-
-def strict_json(text: Column) -> Column:
-    """The VARIANT of a text that is one JSON value and nothing else, else NULL.
-
-    Parsers stop at the end of the first value. Framed as the first element of an array
-    whose second is 0, a text with anything after its value no longer parses to that array.
+    Parsers stop at the end of the first value. The text is therefore framed as the first
+    element of an array whose second is the text's own hash: a text with anything after its
+    value no longer parses to that array. The column is made by a generator, which filters
+    and projections are not pushed through, so a text is parsed once however often the
+    document is used.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = (F.try_variant_get(framed, "$[1]", "int") == 0) & F.try_variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+    seal = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    alone = F.transform(F.array(framed), lambda f: F.when(F.try_variant_get(f, "$[1]", "bigint") == seal, F.try_variant_get(f, "$[0]", "variant")))
+    return df.select("*", F.explode_outer(alone).alias(name))
 
 
 def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_parsed") -> DataFrame:
@@ -49,41 +43,23 @@ def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_
     """
     raw = F.col(text)
     as_text = raw.cast("string") if isinstance(df.schema[text].dataType, T.BinaryType) else raw
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _CORRUPT,
-        "allowNonNumericNumbers": "false",
-        "allowSingleQuotes": "false",
-    }
-    staged = df.withColumn(parsed, F.from_json(as_text, _parse_schema(schema), options))
-    p = F.col(parsed)
-    trimmed = F.btrim(as_text, F.lit(_WS))
-    not_object = (
-        p.isNull()
-        | p[_CORRUPT].isNotNull()
-        | ~trimmed.startswith("{")
-        | strict_json(as_text).isNull()
-    )
+    doc = F.col(parsed)
     reason = (
-        F.when(raw.isNull(), F.lit("null value"))
-        .when(~F.is_valid_utf8(as_text), F.lit("invalid utf-8"))
-        .when(not_object, F.lit("not a json object of the declared types"))
+        F.when(raw.isNull(), F.lit(NULL_VALUE))
+        .when(~F.is_valid_utf8(as_text), F.lit(INVALID_UTF8))
+        .when(~is_json_object(doc), F.lit(NO_OBJECT))
     )
     values = []
     for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            kind = F.schema_of_variant(p[f.name])
-            wrong = p[f.name].isNotNull() & (kind != "STRING") & (kind != "VOID")
-            reason = reason.when(wrong, F.lit(f"{f.name} is not a string"))
-            values.append((f.name, F.when(kind == "STRING", F.variant_get(p[f.name], "$", "string"))))
-        else:
-            values.append((f.name, p[f.name]))
-    reason_col = F.col(REASON)
-    out = staged.withColumn(REASON, reason)
-    out = out.withColumns(
-        {name: F.when(reason_col.isNull(), value).cast(schema[name].dataType) for name, value in values}
-    )
-    return out.drop(parsed)
+        expected, fits = _KINDS[type(f.dataType)]
+        kind = F.schema_of_variant(json_value(doc, f"$.{f.name}"))
+        reason = reason.when((kind != "VOID") & ~fits(kind), F.lit(f"{f.name} is not {expected}"))
+        values.append(F.try_variant_get(doc, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
+    decoded = F.explode_outer(F.array(F.struct(reason.alias(REASON), *values))).alias(_DECODED)
+    out = with_document(df, as_text, parsed).select(*df.columns, decoded)
+    found = F.col(_DECODED)
+    fields = [F.when(found[REASON].isNull(), found[f.name]).alias(f.name) for f in schema.fields]
+    return out.select(*df.columns, found[REASON].alias(REASON), *fields)
 
 
 def encode_json(fields: list[str]) -> Column:
@@ -99,6 +75,23 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
 
+def _is_integer(kind: Column) -> Column:
+    return kind.isin(*_INTEGER_KINDS)
+
+
+def is_number(kind: Column) -> Column:
+    """Whether a VARIANT's kind, as ``schema_of_variant`` names it, is a JSON number."""
+    return kind.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
+
+
+# What a declared field must hold: its name in a reason, and the test of the value's kind.
+_KINDS = {
+    T.StringType: ("a string", lambda kind: kind == "STRING"),
+    T.LongType: ("an integer", _is_integer),
+    T.DoubleType: ("a number", is_number),
+}
+
+
 def json_value(doc: Column, path: str) -> Column:
     """The VARIANT found at ``path`` in a parsed document, NULL when absent."""
     return F.try_variant_get(doc, path, "variant")
@@ -111,11 +104,7 @@ def json_number(value: Column, integer: bool = False) -> Column:
     fraction where an integer is wanted) gives NULL rather than a cast.
     """
     kind = F.schema_of_variant(value)
-    if integer:
-        ok = kind.isin(*_INTEGER_KINDS)
-    else:
-        ok = kind.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | kind.startswith("DECIMAL")
-    return F.when(ok, F.try_variant_get(value, "$", "bigint" if integer else "double"))
+    return F.when(_is_integer(kind) if integer else is_number(kind), F.try_variant_get(value, "$", "bigint" if integer else "double"))
 
 
 def is_json_object(value: Column) -> Column:

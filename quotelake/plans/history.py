@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import clean, history
 from quotelake.operators.history import STOCK_MARKET_KEY
 from quotelake.sources import tables
+from quotelake.sources.store import stored
 
 
 def stage_stocks(spark: SparkSession, root: str) -> DataFrame:
@@ -23,14 +24,14 @@ def stage_crypto(spark: SparkSession, root: str) -> DataFrame:
     return clean.stage_crypto(tables.coin_ticks(spark, root))
 
 
-def stock_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Stock messages that may not enter the history, each with the first failed check."""
-    return clean.stock_rejects(tables.stock_ticks(spark, root))
+def stock_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored table of stock messages that may not enter the history, each with the first failed check."""
+    return stored(spark, "stock_rejects", clean.stock_rejects(tables.stock_ticks(spark, root)), store_root)
 
 
-def crypto_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Coin messages that may not enter the history, each with the first failed check."""
-    return clean.crypto_rejects(tables.coin_ticks(spark, root))
+def crypto_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored table of coin messages that may not enter the history, each with the first failed check."""
+    return stored(spark, "crypto_rejects", clean.crypto_rejects(tables.coin_ticks(spark, root)), store_root)
 
 
 def silver_stocks(spark: SparkSession, root: str) -> DataFrame:

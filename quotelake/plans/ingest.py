@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.paths import CRYPTO_FEED, CRYPTO_TOPIC, STOCK_FEED, STOCK_TOPIC, is_feed_object
 from quotelake.operators import history
 from quotelake.sources import bronze, responses, tables, topic
+from quotelake.sources.store import stored
 
 
 def stock_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -42,10 +43,11 @@ def decode_crypto_messages(spark: SparkSession, root: str) -> DataFrame:
     return topic.decoded_messages(tables.quote_topic(spark, root), CRYPTO_TOPIC)
 
 
-def quote_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records of either feed that do not decode, with raw bytes and a reason."""
+def quote_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored table of topic records of either feed that do not decode, with raw bytes and a reason."""
     records = tables.quote_topic(spark, root)
-    return topic.rejected_records(records, STOCK_TOPIC).unionByName(topic.rejected_records(records, CRYPTO_TOPIC))
+    rejects = topic.rejected_records(records, STOCK_TOPIC).unionByName(topic.rejected_records(records, CRYPTO_TOPIC))
+    return stored(spark, "quote_rejects", rejects, store_root)
 
 
 def bronze_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -87,10 +89,11 @@ def bronze_crypto_quotes(spark: SparkSession, root: str) -> DataFrame:
     return bronze.staged_quotes(current, CRYPTO_FEED).drop("version")
 
 
-def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Current quote objects of either feed that cannot enter a history, with a reason."""
+def bronze_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored table of current quote objects of either feed that cannot enter a history, with a reason."""
     current = bronze.latest_versions(tables.bronze_objects(spark, root))
-    return bronze.rejected_objects(current, STOCK_FEED).unionByName(bronze.rejected_objects(current, CRYPTO_FEED))
+    rejects = bronze.rejected_objects(current, STOCK_FEED).unionByName(bronze.rejected_objects(current, CRYPTO_FEED))
+    return stored(spark, "bronze_rejects", rejects, store_root)
 
 
 def silver_stocks_from_bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,8 @@ from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY, apply_batch,
 from quotelake.sources import bronze, tables
 from quotelake.sources.store import QuoteStore, fresh_store
 
-RUN = "run"
+RUN, JOB = "run", "job"
+SCHEDULED = "refresh"
 EXTRACT_SCHEMA = T.StructType(schemas.BRONZE_OBJECT.fields + [T.StructField(RUN, T.LongType())])
 RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.LongType()), T.StructField("finished_at", T.TimestampType())])
 COUNT_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -40,7 +41,7 @@ def _staged_schema(feed: str) -> T.StructType:
     staged = FEEDS[feed][3]
     fields = [T.StructField("object_key", T.StringType()), T.StructField("version", T.LongType())]
     fields += [f for f in staged.fields if f.name != "seq"]
-    return T.StructType(fields + [T.StructField(RUN, T.LongType())])
+    return T.StructType(fields + [T.StructField(JOB, T.StringType()), T.StructField(RUN, T.LongType())])
 
 
 def _pending_runs(store: QuoteStore, feed: str) -> tuple[list[int], int]:
@@ -65,23 +66,24 @@ def _extract(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> bool
     return not store.read_appended(journal, EXTRACT_SCHEMA).where(F.col(RUN) == run).isEmpty()
 
 
-def apply_objects(store: QuoteStore, objects: DataFrame, feed: str, run: int) -> None:
+def apply_objects(store: QuoteStore, objects: DataFrame, feed: str, run: int, job: str = SCHEDULED) -> None:
     """Stage, quarantine and apply one batch of current raw objects of ``feed`` as run ``run``.
 
-    Every write is keyed by the run number (staging and quarantine partitions, the
-    history change log, the day-state marker), so repeating a run changes nothing.
+    Every write is keyed by the job and its run number (staging and quarantine partitions,
+    the history change log, the day-state marker), so repeating a run changes nothing, and
+    the scheduled job and streams may share a store.
     """
     hist, staging, quarantine, _ = FEEDS[feed]
     decoded = bronze.decoded_objects(objects, feed).persist(StorageLevel.MEMORY_AND_DISK)
-    tag = F.lit(run).cast("long")
-    staged = bronze.staged_quotes(objects, feed, decoded).withColumn(RUN, tag)
-    rejects = bronze.rejected_objects(objects, feed, decoded).withColumn(RUN, tag)
-    run_together(lambda: store.overwrite_partitions(staging, staged, [RUN]),
-                 lambda: store.overwrite_partitions(quarantine, rejects, [RUN]))
+    tags = {JOB: F.lit(job), RUN: F.lit(run).cast("long")}
+    staged = bronze.staged_quotes(objects, feed, decoded).withColumns(tags)
+    rejects = bronze.rejected_objects(objects, feed, decoded).withColumns(tags)
+    run_together(lambda: store.overwrite_partitions(staging, staged, [JOB, RUN]),
+                 lambda: store.overwrite_partitions(quarantine, rejects, [JOB, RUN]))
     decoded.unpersist()
-    this_run = store.read_appended(staging, _staged_schema(feed)).where(F.col(RUN) == run)
+    this_run = store.read_appended(staging, _staged_schema(feed)).where((F.col(JOB) == job) & (F.col(RUN) == run))
     build = history.silver_stocks if feed == STOCK_FEED else history.silver_crypto
-    apply_batch(store, hist, build(this_run, arrival="version"), run)
+    apply_batch(store, hist, build(this_run, arrival="version"), run, job=job)
 
 
 def _process(store: QuoteStore, feed: str, run: int) -> None:

@@ -81,14 +81,14 @@ def staged_quotes(current: DataFrame, feed: str, decoded: DataFrame | None = Non
     return clean.stage_crypto(messages, carry=("object_key", "version"))
 
 
-def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
-    """Current quote objects of ``feed`` that cannot enter the history, with a reason."""
+def rejected_objects(current: DataFrame, feed: str, decoded: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Current quote objects of ``feed`` that cannot enter the history, with a reason and ``carry`` columns."""
     decoded = decoded if decoded is not None else decoded_objects(current, feed)
     checked = decoded.withColumn(REASON, F.coalesce(F.col(REASON), FEED_REASON[feed]()))
     return (
         checked
         .where(F.col(REASON).isNotNull())
-        .select("object_key", "version", "body", F.col(REASON).alias("reason"))
+        .select("object_key", "version", "body", F.col(REASON).alias("reason"), *carry)
     )
 
 

@@ -30,8 +30,7 @@ def stock_messages(responses: DataFrame) -> DataFrame:
 
     The vendor's all-zero reply for an unknown ticker is kept; validation comes later.
     """
-    doc = J.strict_json(F.col("body"))
-    parsed = _ok_replies(responses, STOCK_FEED).withColumn("_doc", doc).where(J.is_json_object(F.col("_doc")))
+    parsed = J.with_document(_ok_replies(responses, STOCK_FEED), F.col("body")).where(J.is_json_object(F.col("_doc")))
     d = F.col("_doc")
     return parsed.select(
         "response_id",
@@ -49,10 +48,10 @@ def crypto_messages(responses: DataFrame) -> DataFrame:
     another coin, ``{}`` and entries that are not objects are dropped, and entries for
     other coins in the same reply are ignored.
     """
-    entries = F.try_variant_get(J.strict_json(F.col("body")), "$", "map<string,variant>")
+    entries = F.try_variant_get("_doc", "$", "map<string,variant>")
     entry = F.element_at(entries, F.col("instrument"))
     parsed = (
-        _ok_replies(responses, CRYPTO_FEED)
+        J.with_document(_ok_replies(responses, CRYPTO_FEED), F.col("body"))
         .withColumn("_entry", F.when(entries.isNotNull(), entry))
         .where(J.is_json_object(F.col("_entry")))
     )

@@ -53,6 +53,16 @@ def fresh_store(spark: SparkSession, label: str) -> QuoteStore:
     return QuoteStore(spark, f"{shared_folder(spark).rstrip('/')}/quotelake/{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(spark: SparkSession, name: str, rows: DataFrame, store_root: str | None = None) -> DataFrame:
+    """``rows`` written as the next version of snapshot table ``name``, and that table read back.
+
+    The store lies at ``store_root``, by default in a new folder of the shared folder.
+    """
+    store = QuoteStore(spark, store_root) if store_root else fresh_store(spark, name)
+    store.replace(name, rows)
+    return store.read_snapshot(name, rows.schema)
+
+
 class QuoteStore:
     """A folder of append and snapshot tables."""
 

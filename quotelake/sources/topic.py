@@ -46,12 +46,12 @@ def decoded_messages(records: DataFrame, topic: str, keep: tuple[str, ...] = REC
     return decode_records(records, topic).where(F.col(REASON).isNull()).select(*keep, *fields)
 
 
-def rejected_records(records: DataFrame, topic: str) -> DataFrame:
-    """Records of ``topic`` that do not decode, with their raw bytes and a reason."""
+def rejected_records(records: DataFrame, topic: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Records of ``topic`` that do not decode, with their raw bytes, a reason and ``carry`` columns."""
     return (
         decode_records(records, topic)
         .where(F.col(REASON).isNotNull())
-        .select("topic", "partition", "offset", F.col("value").alias("raw"), F.col(REASON).alias("reason"))
+        .select("topic", "partition", "offset", F.col("value").alias("raw"), F.col(REASON).alias("reason"), *carry)
     )
 
 

@@ -1,7 +1,7 @@
 """Continuous loading of quote messages into the history and the dashboard tables.
 
 Each micro-batch is handled by ``foreachBatch``: rejected messages go to the
-quarantine (replaced per batch id, so a retried batch does not add them twice), the
+quarantine (replaced per query and batch, so a retried batch does not add them twice), the
 batch's first valid arrival per key is inserted into the history unless the key is
 already stored, and then, depending on the job, the dashboard tables are refreshed.
 No watermark is used: a late quote is never dropped for its age, and deduplication
@@ -34,7 +34,15 @@ from quotelake.plans.maintain import (
 )
 from quotelake.sources.store import QuoteStore
 
-BATCH = "batch_id"
+JOB, BATCH = "job", "batch_id"
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that runs ``batch``.
+
+    It lives in the query's checkpoint, and batch numbers count within it.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
 
 
 @dataclass
@@ -66,14 +74,13 @@ class HistoryBatchWriter:
             batch.unpersist()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        # The query's id lives in its checkpoint, and batch numbers count within it.
-        job = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
+        job = query_id(batch)
         if self.feed == STOCK_FEED:
             rejects, candidates = clean.stock_rejects(batch), history.silver_stocks(clean.stage_stocks(batch))
         else:
             rejects, candidates = clean.crypto_rejects(batch), history.silver_crypto(clean.stage_crypto(batch))
         self.store.overwrite_partitions(f"{self.feed}_stream_quarantine",
-                                        rejects.withColumn(BATCH, F.lit(batch_id)), [BATCH])
+                                        rejects.withColumns({JOB: F.lit(job), BATCH: F.lit(batch_id)}), [JOB, BATCH])
         if self.gold or self.daily:
             apply_batch(self.store, self.table, candidates, batch_id, daily_candles=self.daily, job=job)
         elif self.changes:

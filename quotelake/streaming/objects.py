@@ -3,8 +3,8 @@
 New ``*.json`` objects arrive as micro-batches of a file stream; each batch goes, per
 feed, through staging, quarantine, insert-if-absent into the history and the dashboard
 tables, exactly as one scheduled run does. The checkpoint remembers the objects taken,
-so a restart continues with the objects that appeared since. Use one store per query:
-batch numbers key every write.
+so a restart continues with the objects that appeared since. The query's id and its
+batch numbers key every write, so the scheduled job and other queries may share the store.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from quotelake.functions.paths import CRYPTO_FEED, STOCK_FEED
 from quotelake.plans.refresh import apply_objects
 from quotelake.sources.store import QuoteStore
+from quotelake.streaming.history import query_id
 
 
 @dataclass
@@ -30,6 +31,6 @@ class RawStoreBatchWriter:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for feed in self.feeds:
-                apply_objects(self.store, batch, feed, batch_id)
+                apply_objects(self.store, batch, feed, batch_id, query_id(batch))
         finally:
             batch.unpersist()

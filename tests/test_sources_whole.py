@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import strict_json
+from quotelake.functions.json import with_document
 from quotelake.functions.time import epoch_to_utc
 from quotelake.operators import clean
 from quotelake.plans import streams
@@ -37,8 +37,9 @@ def test_both_feeds_land_in_one_store(spark, topic_folder, scratch_dir):
 def test_text_after_a_json_value_is_not_json(spark):
     # Made-up replies, damaged on purpose.
     cases = {'{"c":1}': True, ' {"c":1} ': True, '{"c":1}{"c":2}': False, '{"c":1} xyz}': False, '{"c":1}}': False,
-             "{'c': 5.5}": False, '{"c":1},0': False, '{"c":1}] }': False, "": False}
-    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", strict_json(F.col("t")).isNotNull()).collect()
+             "{'c': 5.5}": False, '{"c":1},0': False, '{"c":1},0]': False, '{"c":1},"x":2}': False, '{"c":1}] }': False, "": False}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    rows = with_document(rows, F.col("t")).select("t", F.col("_doc").isNotNull()).collect()
     assert {t: ok for t, ok in rows} == cases
 
 
