@@ -58,6 +58,17 @@ def _minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, shifts: np.nda
     return np.minimum.reduce(lows)
 
 
+def _low_bits(low: np.ndarray) -> np.ndarray:
+    """Two bits of every minimum, packed; all of its bits have a part in them.
+
+    The lowest bits of an odd multiple are those of the shingle itself, so unmixed they
+    would agree or differ alike under every hash, and mislead for sets of few shingles.
+    """
+    mixed = (low ^ (low >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    mixed = (mixed ^ (mixed >> np.uint32(12))) * np.uint32(0x297A2D39)
+    return np.packbits(np.stack((mixed >> np.uint32(31), mixed >> np.uint32(30) & np.uint32(1))).astype(np.uint8), axis=1)
+
+
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n = batch.num_rows
@@ -71,8 +82,7 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sets[i] = np.bitwise_xor.reduce(bytetext.mix(shingles + np.uint64(sized))).astype(np.int64)
                 keys = (low.reshape(BANDS, ROWS) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
                 bands[i] = bytetext.mix(keys + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
-                bits = np.packbits(np.stack((low & 1, low >> 1 & 1)).astype(np.uint8), axis=1)
-                planes[i] = bits.reshape(-1).view(np.int64)
+                planes[i] = _low_bits(low).reshape(-1).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS), pa.int32()), pa.array(bands.ravel()))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(sets), lists,
                                           *(pa.array(planes[:, k].copy()) for k in range(4))],
@@ -116,8 +126,7 @@ def _fine_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = []
         for text in bytetext.texts(batch.column("text")):
             low = _minima(shingle_set(text), _FINE_FACTORS, _FINE_SHIFTS)
-            bits = np.packbits(np.stack((low & 1, low >> 1 & 1)).astype(np.uint8), axis=1)
-            rows.append(bits.reshape(-1).view(np.int64).tolist())
+            rows.append(_low_bits(low).reshape(-1).view(np.int64).tolist())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "fine"])
 
 

@@ -26,6 +26,8 @@ from quotelake.llm.scratch import materialize
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Strings that the vocabulary reads as one token of its own wherever they stand.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces packed by one task at a time; more gain nothing, fewer leave more bins short.
 GROUP_PIECES = 20_000
 _CACHED_WORDS = 400_000
@@ -42,22 +44,30 @@ class WordTokenizer:
 
     ``path`` is a file of byte-level ranks. Such a tokenizer never merges across the space
     or line end before a word, so a text's ids are its words' ids in a row. Texts with long
-    runs of white space are encoded whole. Special tokens' spellings are ordinary text.
+    runs of white space are encoded whole. ``special`` tokens divide a text into parts that
+    are encoded by themselves.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: dict[str, int] = SPECIAL_TOKENS):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("words", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
+        self._special = {token: np.array([number], "<u4").tobytes() for token, number in special.items()}
+        self._divider = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if not any(map(text.__contains__, self._special)):
+            return self._encode_plain(text)
+        return b"".join(self._special.get(part) or self._encode_plain(part) for part in self._divider.split(text) if part)
+
+    def _encode_plain(self, text: str) -> bytes:
         if _LONG_SPACE.search(text):
             return self._encode(text)
         first, *words = text.replace("\n", " \n").split(" ")

@@ -63,15 +63,18 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     weights, intercept = np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share)))
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(weights, intercept)
-    held = np.zeros((2, 1 << BUCKET_BITS), np.float64)
-    rows = [np.unique(gram_buckets(t)) for t in texts]
-    for row, label in zip(rows, labels.astype(int), strict=True):
-        held[label, row] += 1
-    shares = (held + _SMOOTHING) / (held.sum(axis=1, keepdims=True) + _SMOOTHING)
-    ratio = np.log(shares[1] / shares[0])
-    ratio[(held.sum(axis=0) < _LEAST_TEXTS) | (np.abs(ratio) < _LEAST_RATIO)] = 0
-
-    rows = [row[ratio[row] != 0] for row in rows]
+    # The n-grams are hashed twice rather than kept: those of all texts take ten times the memory of the texts.
+    held = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for text, label in zip(texts, labels.astype(int), strict=True):
+        held[label, np.unique(gram_buckets(text))] += 1
+    totals = held.sum(axis=1, dtype=np.int64) + _SMOOTHING
+    ratio = np.zeros(1 << BUCKET_BITS, np.float32)
+    frequent = np.flatnonzero(held[0] + held[1] >= _LEAST_TEXTS)
+    ratio[frequent] = np.log((held[1, frequent] + _SMOOTHING) / totals[1]) - np.log((held[0, frequent] + _SMOOTHING) / totals[0])
+    ratio[np.abs(ratio) < _LEAST_RATIO] = 0
+    del held, frequent
+
+    rows = [row[ratio[row] != 0] for row in (np.unique(gram_buckets(t)) for t in texts)]
     columns, places = np.unique(np.concatenate(rows), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     values = ratio[columns][places]

@@ -53,7 +53,6 @@ def test_word_tokenizer_equals_the_whole_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     words = packing.WordTokenizer(os.path.join(folder, packing.TOKENIZER_FILE))
     rng = random.Random(1)
     for _ in range(3000):
@@ -61,6 +60,33 @@ def test_word_tokenizer_equals_the_whole_tokenizer():
         assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_short_texts_of_crowded_families_keep_their_links(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(40):
+        base = prose(rng, 11).split()
+        for _ in range(60):
+            words = list(base)
+            for _ in range(rng.randrange(3)):
+                words[rng.choice([0, 1, -1, -2])] = rng.choice(VOCABULARY)
+            texts.append(" ".join(words[rng.randrange(2):]))
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+
+    def first(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a in range(len(texts)):
+        for b in range(a // 60 * 60, a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((first(a), first(b)))
+                group[high] = low
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: first(i) for i in range(len(texts))}
+
+
 def test_packing_places_every_token_once(documents):
     rows = packing.pack_documents(documents).collect()
     assert {r.doc_id for r in rows} == {r.doc_id for r in documents.collect()}
