@@ -2,6 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept and the folder
 of input tables; it returns documents of the same columns, and the last one the packing.
+Documents are told apart by doc_id: rows without one are left out at the first stage, and of
+rows that share one a single row stays after near-duplicate removal.
 ``run`` writes each stage's result to the cluster's shared folder before the next begins.
 """
 
@@ -23,9 +25,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not predicted to be toxic."""
+    """Documents with a doc_id that are not predicted to be toxic."""
     scores = toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where("predicted = 1"))
+    return _without(docs.where("doc_id is not null"), scores.where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of every group of near duplicates, and one row of every document."""
+    kept = _without(docs, near_duplicates(docs).where("not kept"))
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    one_each = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return _without(kept, repeated).unionByName(one_each.select("row.*"))
 
 
 def reject_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
