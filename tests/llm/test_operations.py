@@ -61,30 +61,16 @@ def test_word_tokenizer_equals_the_whole_tokenizer():
 
 
 def test_short_texts_of_crowded_families_keep_their_links(spark):
+    """All parts of 7 and 8 words of a text hang together by links of three shared shingles out of four."""
     rng = random.Random(8)
-    texts = []
-    for _ in range(40):
-        base = prose(rng, 11).split()
-        for _ in range(60):
-            words = list(base)
-            for _ in range(rng.randrange(3)):
-                words[rng.choice([0, 1, -1, -2])] = rng.choice(VOCABULARY)
-            texts.append(" ".join(words[rng.randrange(2):]))
-    sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
-
-    def first(i):
-        while group[i] != i:
-            i = group[i]
-        return i
-
-    for a in range(len(texts)):
-        for b in range(a // 60 * 60, a):
-            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low, high = sorted((first(a), first(b)))
-                group[high] = low
+    texts, family = [], []
+    for number in range(30):
+        words = [f"{rng.choice(VOCABULARY)}{rng.randrange(1000)}" for _ in range(47)]
+        parts = [" ".join(words[i:i + n]) for i in range(40) for n in (7, 8)]
+        family += [number * len(parts)] * len(parts)
+        texts += parts
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in rows} == {i: first(i) for i in range(len(texts))}
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(family))
 
 
 def test_packing_places_every_token_once(documents):
