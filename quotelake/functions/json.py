@@ -44,22 +44,22 @@ def decode_json(df: DataFrame, text: str, schema: T.StructType, parsed: str = "_
     raw = F.col(text)
     as_text = raw.cast("string") if isinstance(df.schema[text].dataType, T.BinaryType) else raw
     doc = F.col(parsed)
+    read = [is_json_object(doc).alias("object")]
+    for f in schema.fields:  # each field is looked up twice, however often its kind is compared below
+        read.append(F.schema_of_variant(json_value(doc, f"$.{f.name}")).alias(f"{f.name} kind"))
+        read.append(F.try_variant_get(doc, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
+    found = F.col(_DECODED)
     reason = (
         F.when(raw.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(as_text), F.lit(INVALID_UTF8))
-        .when(~is_json_object(doc), F.lit(NO_OBJECT))
+        .when(~found["object"], F.lit(NO_OBJECT))
     )
-    values = []
     for f in schema.fields:
         expected, fits = _KINDS[type(f.dataType)]
-        kind = F.schema_of_variant(json_value(doc, f"$.{f.name}"))
+        kind = found[f"{f.name} kind"]
         reason = reason.when((kind != "VOID") & ~fits(kind), F.lit(f"{f.name} is not {expected}"))
-        values.append(F.try_variant_get(doc, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
-    decoded = F.explode_outer(F.array(F.struct(reason.alias(REASON), *values))).alias(_DECODED)
-    out = with_document(df, as_text, parsed).select(*df.columns, decoded)
-    found = F.col(_DECODED)
-    fields = [F.when(found[REASON].isNull(), found[f.name]).alias(f.name) for f in schema.fields]
-    return out.select(*df.columns, found[REASON].alias(REASON), *fields)
+    out = with_document(df, as_text, parsed).select(*df.columns, F.explode_outer(F.array(F.struct(*read))).alias(_DECODED))
+    return out.select(*df.columns, reason.alias(REASON), *[F.when(reason.isNull(), found[f.name]).alias(f.name) for f in schema.fields])
 
 
 def encode_json(fields: list[str]) -> Column:

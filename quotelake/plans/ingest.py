@@ -77,16 +77,18 @@ def extract_new_bronze(spark: SparkSession, root: str, feed: str = STOCK_FEED,
     return bronze.new_objects(objects, feed, taken).select("object_key", "version", "body")
 
 
+def _staged(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    return bronze.staged_quotes(None, feed, bronze.latest_decoded(tables.bronze_objects(spark, root), feed))
+
+
 def bronze_stock_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Current stock objects decoded and staged with their object key."""
-    current = bronze.latest_versions(tables.bronze_objects(spark, root))
-    return bronze.staged_quotes(current, STOCK_FEED).drop("version")
+    return _staged(spark, root, STOCK_FEED).drop("version")
 
 
 def bronze_crypto_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Current coin objects decoded and staged with their object key."""
-    current = bronze.latest_versions(tables.bronze_objects(spark, root))
-    return bronze.staged_quotes(current, CRYPTO_FEED).drop("version")
+    return _staged(spark, root, CRYPTO_FEED).drop("version")
 
 
 def bronze_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -98,11 +100,9 @@ def bronze_rejects(spark: SparkSession, root: str, store_root: str | None = None
 
 def silver_stocks_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Stock history from the raw store: first arrival (by version) per (symbol, fetched_at)."""
-    current = bronze.latest_versions(tables.bronze_objects(spark, root))
-    return history.silver_stocks(bronze.staged_quotes(current, STOCK_FEED), arrival="version")
+    return history.silver_stocks(_staged(spark, root, STOCK_FEED), arrival="version")
 
 
 def silver_crypto_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Coin history from the raw store: first arrival (by version) per (crypto, last_updated_at)."""
-    current = bronze.latest_versions(tables.bronze_objects(spark, root))
-    return history.silver_crypto(bronze.staged_quotes(current, CRYPTO_FEED), arrival="version")
+    return history.silver_crypto(_staged(spark, root, CRYPTO_FEED), arrival="version")

@@ -68,7 +68,18 @@ def decoded_objects(current: DataFrame, feed: str) -> DataFrame:
     return decode_json(feed_objects(current, feed), "body", FEED_SCHEMAS[feed])
 
 
-def staged_quotes(current: DataFrame, feed: str, decoded: DataFrame | None = None) -> DataFrame:
+def latest_decoded(objects: DataFrame, feed: str) -> DataFrame:
+    """The current objects of ``feed`` decoded as by ``decoded_objects``, without their bodies.
+
+    Every write is decoded where it is read, so the few typed fields are shuffled to find
+    the latest write of a key, not the bodies.
+    """
+    decoded = decoded_objects(objects, feed).drop("body", "last_modified")
+    latest = decoded.groupBy("object_key").agg(F.max_by(F.struct(*[c for c in decoded.columns if c != "object_key"]), "version").alias("_w"))
+    return latest.select("object_key", "_w.*")
+
+
+def staged_quotes(current: DataFrame | None, feed: str, decoded: DataFrame | None = None) -> DataFrame:
     """Decoded objects with a usable price and time, staged with ``object_key`` and ``version``.
 
     The instrument id is taken from the body, not the key, and is not required here.

@@ -184,6 +184,10 @@ class QuoteStore:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def read_partition(self, name: str, schema: T.StructType, keys: dict[str, object]) -> DataFrame:
+        """One partition of an appended table, without its partition columns; no other is listed."""
+        return self.read_appended("/".join([name, *(f"{key}={value}" for key, value in keys.items())]), schema)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows; partitioned tables are rebalanced on their partition columns first.
 
