@@ -13,6 +13,7 @@ from quotelake.functions.paths import CRYPTO_FEED, CRYPTO_TOPIC, STOCK_FEED, STO
 from quotelake.operators import history
 from quotelake.sources import bronze, responses, tables, topic
 from quotelake.sources.store import stored
+from quotelake.streaming.publish import topic_records
 
 
 def stock_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -27,10 +28,7 @@ def crypto_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Topic records for every kept stock and coin message, unkeyed, JSON with nulls kept."""
-    replies = tables.api_responses(spark, root)
-    stocks = topic.to_records(responses.stock_messages(replies), STOCK_TOPIC)
-    coins = topic.to_records(responses.crypto_messages(replies), CRYPTO_TOPIC)
-    return stocks.unionByName(coins)
+    return topic_records(tables.api_responses(spark, root))
 
 
 def decode_stock_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quotelake.functions.paths import CRYPTO_TOPIC, STOCK_TOPIC
 from quotelake.plans.maintain import CRYPTO_HISTORY, STOCK_HISTORY
 from quotelake.sources import tables
 from quotelake.sources.store import QuoteStore, fresh_store
-from quotelake.streaming.history import run_to_end
+from quotelake.streaming.history import run_to_end, start
 from quotelake.streaming.landed import LandedBatchWriter, landed_stream
 from quotelake.streaming.topic import land_records
 
@@ -51,6 +51,17 @@ def dashboard_values(store: QuoteStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def run_continuously(store: QuoteStore, records: DataFrame, every: str = "1 minute") -> list:
+    """Start landing both topics and refreshing from what has landed; returns both running queries.
+
+    They may be stopped and started at any time, together or alone. ``records`` must have
+    been landed once before, so that the second query finds a raw store to read.
+    """
+    landing = land_records(records, store.path(RAW_STORE), store.path("_checkpoints/landing"), STOCK_TOPIC, CRYPTO_TOPIC, available_now=False)
+    refreshing = start(landed_stream(store.spark, store.path(RAW_STORE)), LandedBatchWriter(store), store.path("_checkpoints/dashboards"), every)
+    return [landing, refreshing]
+
+
 def topic_to_dashboard(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Land both topics in one raw store, refresh everything from it and return all dashboard values.
 
