@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.paths import CRYPTO_FEED
 from quotelake.operators import clean, gold, history
 from quotelake.plans import history as history_jobs
-from quotelake.plans import ingest, quality, refresh, streams, system
+from quotelake.plans import ingest, refresh, rejects, streams, system
 from quotelake.sources import tables
 from quotelake.sources.store import QuoteStore
 from quotelake.streaming.history import HistoryBatchWriter, stored_history
@@ -100,7 +100,7 @@ def test_live_kpi_keeps_undecodable_records(spark, data_dir, scratch_dir):
 
 def test_quarantine_report_counts_every_reject(spark, data_dir):
     root = str(data_dir / "sf0.01")
-    report = quality.quarantine_report(spark, root).collect()
+    report = rejects.quarantine_report(spark, root).collect()
     totals, classes = Counter(), defaultdict(set)
     for row in report:
         totals[row["source"]] += row["n"]
@@ -134,6 +134,6 @@ def test_field_report_equals_a_count_in_memory(spark, scratch_dir):
             if at not in (3, 4, 5, 6):
                 for field, value in json.loads(body).items():
                     expected[topic, field, json_type(value)].append(at)
-    report = quality.topic_field_report(spark, str(scratch_dir)).withColumns({c: F.unix_seconds(c) for c in ("first_seen", "last_seen")})
+    report = rejects.topic_field_report(spark, str(scratch_dir)).withColumns({c: F.unix_seconds(c) for c in ("first_seen", "last_seen")})
     assert {tuple(r) for r in report.collect()} == {
         (topic, field, kind, len(seen), min(seen), max(seen), field in declared[topic] and kind in ("null", declared[topic][field])) for (topic, field, kind), seen in expected.items()}
