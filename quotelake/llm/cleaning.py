@@ -55,7 +55,7 @@ def line_passes(line: Column) -> Column:
     shouting = (F.regexp_count(line, F.lit(r"[!?]{2,}")) > 0.2 * words) | (F.regexp_count(line, F.lit(r"\p{Lu}")) > 0.5 * F.length(line))
     noise = F.regexp_count(line, F.lit(r"[#*$%&<>~^=_{}\\]+")) > 0.3 * words
     navigation = F.regexp_count(line, F.lit(r"(^|\s)[|>»•/](\s|$)")) > 0.2 * words
-    furniture = (words <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    furniture = (words <= BOILERPLATE_WORDS) & F.lower(line).rlike(rf"\b({'|'.join(BOILERPLATE)})\b")
     wordless = ~line.rlike(r"[\p{L}\p{N}]")
     return (words == 0) | ~(shouting | noise | navigation | furniture | wordless)
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm import cleaning, decontamination, licenses, lines, near_duplicates, packing, quality, toxicity, urls, warc
 
@@ -239,6 +240,12 @@ def test_repeated_words_and_line_rules(spark):
     assert (got[1].kept, got[2].kept, got[3].n_repeat_words, got[4].n_words) == (True, False, 6, 0)
 
 
+def test_phrases_of_page_furniture_are_whole_words(spark):
+    cases = {"The catalog in the hall was small and green.": True, "Please log in to continue.": False}
+    rows = spark.createDataFrame([(t,) for t in cases], "line string").select("line", cleaning.line_passes(F.col("line"))).collect()
+    assert dict(map(tuple, rows)) == cases
+
+
 @pytest.mark.parametrize("score, label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
 def test_classifiers_on_held_out_rows(spark, score, label):
     rng = random.Random(8)
