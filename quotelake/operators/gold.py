@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import as_double, divide_or_null, round_half_even, utc_date
+from quotelake.functions.exact import exact_mean
 from quotelake.functions.time import utc_micros
 
 RECENT_DAYS = 12
@@ -67,9 +68,9 @@ def treemap(history: DataFrame, instrument: str, time: str, price: str) -> DataF
     on_day, p = F.col("_on_day"), F.col(price)
     stats = flagged.groupBy(instrument).agg(
         F.count(F.when(on_day, 1)).alias("_on_day"),
-        F.avg(F.when(on_day, p)).alias("avg_price"),
+        exact_mean(F.when(on_day, p)).alias("avg_price"),
         F.stddev_pop(p).alias("volatility"),
-        F.avg(p).alias("_mean"),
+        exact_mean(p).alias("_mean"),
     )
     return stats.where(F.col("_on_day") > 0).select(
         instrument,
@@ -92,7 +93,7 @@ def volatility(history: DataFrame, instrument: str, price: str) -> DataFrame:
     p = F.col(price)
     stats = history.groupBy(instrument).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(p).alias("mean_price"),
+        exact_mean(p).alias("mean_price"),
         F.stddev_pop(p).alias("volatility"),
     )
     return stats.withColumn("relative_volatility", divide_or_null(F.col("volatility"), F.col("mean_price")))
@@ -142,7 +143,7 @@ def candle_history(history: DataFrame) -> DataFrame:
         F.max("day_high").alias("candle_high"),
         F.min_by("current_price", order).alias("candle_open"),
         F.max_by("current_price", order).alias("candle_close"),
-        F.avg("current_price").alias("trend_line"),
+        exact_mean("current_price").alias("trend_line"),
     )
 
 

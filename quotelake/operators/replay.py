@@ -7,20 +7,38 @@ leaves it for good on the poll day when a twelfth later day of that symbol has d
 until then its values are the aggregates of its rows polled so far. So the stored table
 is one aggregate over the history: per candle, the rows polled before that leaving day.
 
-The leaving day needs, per candle, the twelfth-smallest first-poll day among the
-symbol's later candle days: a window over candle days (one row per symbol and day, so
-bounded by the calendar, never by the number of quotes).
+The leaving day is, per candle, the twelfth-smallest first-poll day among the symbol's
+later candle days. One pass over a symbol's candle days, latest first, carries just the
+twelve smallest seen so far. It holds one entry per day, so it is bounded by the calendar,
+never by the number of quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import utc_date
+from quotelake.functions.exact import exact_mean
 from quotelake.operators.gold import RECENT_DAYS, candle_order
 
 
+def _leaving_days(first_poll: DataFrame, days: int) -> DataFrame:
+    """``first_poll`` (symbol, candle_time, _enter) with ``_leave``, NULL for candles that never leave."""
+    start = F.struct(F.array().cast("array<date>").alias("least"),
+                     F.array().cast("array<struct<candle_time:date,_enter:date,_leave:date>>").alias("bounds"))
+
+    def step(state, day):
+        leave = F.get(state["least"], days - 1)
+        least = F.slice(F.array_sort(F.array_append(state["least"], day["_enter"])), 1, days)
+        bound = F.struct(day["candle_time"].alias("candle_time"), day["_enter"].alias("_enter"), leave.alias("_leave"))
+        return F.struct(least.alias("least"), F.array_append(state["bounds"], bound).alias("bounds"))
+
+    latest_first = F.sort_array(F.collect_list(F.struct("candle_time", "_enter")), asc=False)
+    per_symbol = first_poll.groupBy("symbol").agg(latest_first.alias("_days"))
+    return per_symbol.select("symbol", F.inline(F.aggregate("_days", start, step, lambda state: state["bounds"])))
+
+
 def daily_refreshed_candles(history: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Stored candles after a daily refresh-and-upsert over the whole poll window."""
     rows = (
@@ -29,11 +47,7 @@ def daily_refreshed_candles(history: DataFrame, days: int = RECENT_DAYS) -> Data
         .withColumn("_polled", utc_date("fetched_at"))
     )
     first_poll = rows.groupBy("symbol", "candle_time").agg(F.min("_polled").alias("_enter"))
-    later = Window.partitionBy("symbol").orderBy(F.col("candle_time").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    leave = F.element_at(F.array_sort(F.collect_list("_enter").over(later)), days)
-    bounds = first_poll.withColumn("_leave", F.when(F.size(F.collect_list("_enter").over(later)) >= days, leave))
+    bounds = _leaving_days(first_poll, days)
     shown = bounds.where(F.col("_leave").isNull() | (F.col("_enter") < F.col("_leave")))
     kept = rows.join(shown, ["symbol", "candle_time"]).where(
         F.col("_leave").isNull() | (F.col("_polled") < F.col("_leave"))
@@ -44,5 +58,5 @@ def daily_refreshed_candles(history: DataFrame, days: int = RECENT_DAYS) -> Data
         F.max("day_high").alias("candle_high"),
         F.min_by("current_price", order).alias("candle_open"),
         F.max_by("current_price", order).alias("candle_close"),
-        F.avg("current_price").alias("trend_line"),
+        exact_mean("current_price").alias("trend_line"),
     )

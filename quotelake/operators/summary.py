@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import divide_or_null, utc_date
+from quotelake.functions.exact import SUMS, exact_mean, exact_sums, mean_of_sums, merged_sums
 from quotelake.operators.gold import candle_order
 
 
 def _moments(price: str) -> list:
     p = F.col(price)
     n = F.count(F.lit(1))
-    return [n.alias("n"), F.avg(p).alias("mean_price"), (F.var_pop(p) * n).alias("m2")]
+    return [n.alias("n"), exact_mean(p).alias("mean_price"), (F.var_pop(p) * n).alias("m2")]
+
+
+def _sums(price: str) -> list:
+    return [total.alias(name) for name, total in exact_sums(F.col(price)).items()]
 
 
 def stock_daily_summary(history: DataFrame) -> DataFrame:
@@ -47,10 +52,15 @@ def day_moments(history: DataFrame, instrument: str, time: str, price: str) -> D
 
 def crypto_daily_summary(history: DataFrame) -> DataFrame:
     """Per coin and UTC day of ``last_updated_at``, with the day's latest update time."""
+    return _crypto_days(history, [])
+
+
+def _crypto_days(history: DataFrame, more: list) -> DataFrame:
     rows = history.withColumn("trade_date", utc_date("last_updated_at"))
     return rows.groupBy("crypto", "trade_date").agg(
         *_moments("usd_price"),
         F.max("last_updated_at").alias("last_update"),
+        *more,
     )
 
 
@@ -128,6 +138,7 @@ def stock_day_state(history: DataFrame) -> DataFrame:
     rows = history.withColumn("trade_date", utc_date("market_timestamp")).withColumn("_key", order)
     return rows.groupBy("symbol", "trade_date").agg(
         *_moments("current_price"),
+        *_sums("current_price"),
         F.min("day_low").alias("low"),
         F.max("day_high").alias("high"),
         F.min("_key").alias(FIRST_KEY),
@@ -138,8 +149,8 @@ def stock_day_state(history: DataFrame) -> DataFrame:
 
 
 def crypto_day_state(history: DataFrame) -> DataFrame:
-    """Mergeable per (crypto, UTC day) state of some history rows (the daily summary itself)."""
-    return crypto_daily_summary(history)
+    """Mergeable per (crypto, UTC day) state of some history rows: the daily summary and its exact sums."""
+    return _crypto_days(history, _sums("usd_price"))
 
 
 def _merge_extras(stock: bool) -> list:
@@ -158,12 +169,14 @@ def _merge_extras(stock: bool) -> list:
 def merge_day_states(states: DataFrame, instrument: str) -> DataFrame:
     """Combine several states of the same (instrument, day) into one.
 
-    Counts add, means combine weighted by count, and ``m2`` adds each part's squared
-    distance to the combined mean times its count (the parallel-variance rule). Groups
-    hold one row per merged part, so the window is tiny.
+    Counts and exact sums add, so the combined mean has the same bits as one taken over all
+    rows at once. ``m2`` adds each part's squared distance to that mean times its count (the
+    parallel-variance rule). Groups hold one row per merged part, so the window is tiny.
     """
     w = Window.partitionBy(instrument, "trade_date")
-    overall = F.sum(F.col("n") * F.col("mean_price")).over(w) / F.sum("n").over(w)
+    unsummed = F.when(F.col("sum_coarse").isNull(), F.col("n") * F.col("mean_price"))  # states stored before they held sums
+    states = states.withColumn("sum_large", F.coalesce("sum_large", unsummed))
+    overall = mean_of_sums({name: F.sum(name).over(w) for name in SUMS}, F.sum("n").over(w))
     parts = states.withColumn("_overall", overall).withColumn(
         "_m2", F.col("m2") + F.col("n") * (F.col("mean_price") - F.col("_overall")) ** 2
     )
@@ -172,6 +185,7 @@ def merge_day_states(states: DataFrame, instrument: str) -> DataFrame:
         F.sum("n").alias("n"),
         F.first("_overall").alias("mean_price"),
         F.sum("_m2").alias("m2"),
+        *[total.alias(name) for name, total in merged_sums().items()],
         *extra,
     )
 

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from quotelake import schemas
 from quotelake.functions import utc_date
+from quotelake.functions.exact import SUM_FIELDS
 from quotelake.operators import gold, summary
 from quotelake.operators.upsert import insert_if_absent, keyed_upsert
 from quotelake.sources.store import QuoteStore
@@ -79,12 +80,12 @@ CRYPTO_HISTORY = HistoryTable("silver_crypto", "crypto", ("crypto", "last_update
 
 _KEY = T.DecimalType(38, 0)
 STOCK_DAY_STATE = T.StructType(
-    schemas.STOCK_DAILY_SUMMARY.fields[:7]
+    schemas.STOCK_DAILY_SUMMARY.fields[:7] + SUM_FIELDS
     + [T.StructField(summary.FIRST_KEY, _KEY), T.StructField(summary.FIRST_PRICE, T.DoubleType()),
        T.StructField(summary.LAST_KEY, _KEY), T.StructField(summary.LAST_PRICE, T.DoubleType()),
        T.StructField(THROUGH, T.MapType(T.StringType(), T.LongType()))]
 )
-CRYPTO_DAY_STATE = T.StructType(schemas.CRYPTO_DAILY_SUMMARY.fields + [T.StructField(THROUGH, T.MapType(T.StringType(), T.LongType()))])
+CRYPTO_DAY_STATE = T.StructType(schemas.CRYPTO_DAILY_SUMMARY.fields + SUM_FIELDS + [T.StructField(THROUGH, T.MapType(T.StringType(), T.LongType()))])
 DAILY_CANDLES = "daily_candles"
 STOCK_CANDLES_SCHEMA = schemas.STOCK_CANDLES
 

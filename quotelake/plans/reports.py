@@ -1,15 +1,15 @@
-"""Reports on the feeds themselves: how late quotes are stored and where polling broke off."""
+"""Reports on the feeds themselves: how late quotes are stored, where polling broke off, how vendors answer."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions import epoch_to_utc, utc_date, utc_to_epoch
+from quotelake.functions import epoch_to_utc, usable_price, utc_date, utc_to_epoch
 from quotelake.functions.paths import CRYPTO_FEED, MISSING_ID, STOCK_FEED
 from quotelake.functions.time import in_time_range
 from quotelake.plans import history as jobs
-from quotelake.sources import bronze, tables
+from quotelake.sources import bronze, responses, tables
 from quotelake.sources.store import shared_folder
 
 _QUOTE_KEY = rf"(?s)\A({STOCK_FEED}|{CRYPTO_FEED})(?=/).*/([0-9]+)\.json\z"
@@ -79,3 +79,36 @@ def quote_gaps(spark: SparkSession, root: str) -> DataFrame:
     shared_folder(spark)
     return _feed_gaps(jobs.silver_stocks(spark, root), STOCK_FEED, "symbol", "fetched_at").unionByName(
         _feed_gaps(jobs.silver_crypto(spark, root), CRYPTO_FEED, "crypto", "last_updated_at"))
+
+
+def poll_health(spark: SparkSession, root: str) -> DataFrame:
+    """How reliably the vendors answer, per feed and requested instrument, with its longest outage.
+
+    A poll is usable when its reply gives a message with a usable price. An outage is a row
+    of failed polls without a usable one between. Polls are counted within their day first;
+    the number of usable polls on earlier days then joins outages that last over midnight.
+    """
+    of = ["feed", "instrument"]
+    status, usable = F.col("status"), F.coalesce(usable_price("price"), F.lit(False))
+    polls = responses.with_price(tables.api_responses(spark, root)).select(
+        *of, "response_id", "fetched_at", F.floor(F.col("fetched_at") / 86_400).alias("day"), usable.cast("long").alias("usable"),
+        F.when(usable, None).when(status == 429, "rate_limited").when(status >= 400, "http_errors").otherwise("unusable").alias("failure"))
+    in_day = Window.partitionBy(*of, "day").orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, 0)
+    failed = F.col("failure").isNotNull()
+    kinds = ("rate_limited", "http_errors", "unusable")
+    runs = polls.withColumn("before", F.sum("usable").over(in_day)).groupBy(*of, "day", "before").agg(
+        *[F.count(F.when(F.col("failure") == kind, 1)).alias(kind) for kind in kinds], F.sum("usable").alias("usable"),
+        F.max(F.when(~failed, F.col("fetched_at"))).alias("last_usable"),
+        F.min(F.when(failed, F.col("fetched_at"))).alias("start"), F.max(F.when(failed, F.col("fetched_at"))).alias("end"))
+    earlier_days = Window.partitionBy(*of).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy(*of, "day").agg(F.sum("usable").alias("on_day")).select(
+        *of, "day", F.coalesce(F.sum("on_day").over(earlier_days), F.lit(0)).alias("earlier"))
+    outages = runs.join(days, [*of, "day"]).groupBy(*of, (F.col("earlier") + F.col("before")).alias("after")).agg(
+        *[F.sum(kind).alias(kind) for kind in kinds], F.sum("usable").alias("usable"),
+        F.max("last_usable").alias("last_usable"), F.min("start").alias("start"), F.max("end").alias("end"))
+    length = sum((F.col(kind) for kind in kinds), F.lit(0))
+    longest = F.max(F.struct(length.alias("polls"), (-F.col("after")).alias("minus_after"), "start", "end"))
+    total = outages.groupBy(*of).agg(*[F.sum(kind).alias(kind) for kind in kinds], F.sum("usable").alias("usable"),
+                                     F.max("last_usable").alias("last_usable"), longest.alias("outage"))
+    return total.select(*of, (length + F.col("usable")).alias("polls"), *kinds, "last_usable", F.col("outage.polls").alias("longest_outage"),
+                        F.col("outage.start").alias("outage_start"), F.col("outage.end").alias("outage_end"))

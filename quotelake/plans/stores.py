@@ -77,9 +77,16 @@ store_crypto_treemap = _crypto_job("gold_crypto_treemap", gold.crypto_treemap, (
 store_crypto_treemap.__doc__ = "Stored coin treemap after two refreshes; stale coins keep their rows."
 
 
-def store_stock_candles_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Stored candle table after one refresh per poll day over the whole poll window."""
-    return replay.daily_refreshed_candles(_stock_history(tables.stock_ticks(spark, root)))
+def store_stock_candles_daily(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Stored candle table after one refresh per poll day over the whole poll window.
+
+    The outcome of all those refreshes is upserted at once: candles that an earlier call
+    stored are replaced or kept, never deleted.
+    """
+    store = QuoteStore(spark, store_root) if store_root else fresh_store(spark, "store_stock_candles_daily")
+    candles = replay.daily_refreshed_candles(_stock_history(tables.stock_ticks(spark, root)))
+    upsert_snapshot(store, "gold_stocks_candles", candles, ("symbol", "candle_time"), schemas.STOCK_CANDLES)
+    return store.read_snapshot("gold_stocks_candles", schemas.STOCK_CANDLES)
 
 
 def _stored_summary(spark: SparkSession, root: str, split_seq: Column | None, store: QuoteStore) -> DataFrame:

@@ -25,6 +25,15 @@ def _ok_replies(responses: DataFrame, feed: str) -> DataFrame:
     return responses.where((F.col("feed") == feed) & (F.col("status") < 400) & F.col("body").isNotNull())
 
 
+def with_price(responses: DataFrame) -> DataFrame:
+    """All replies with column ``price``: that of the message a reply gives, NULL where it gives none."""
+    doc, feed = F.col("_doc"), F.col("feed")
+    entry = F.element_at(F.try_variant_get(doc, "$", "map<string,variant>"), F.col("instrument"))
+    price = (F.when((feed == STOCK_FEED) & J.is_json_object(doc), J.json_number(J.json_value(doc, "$.c")))
+             .when((feed == CRYPTO_FEED) & J.is_json_object(entry), J.json_number(J.json_value(entry, "$.usd"))))
+    return J.with_document(responses, F.when(F.col("status") < 400, F.col("body"))).withColumn("price", price).drop("_doc")
+
+
 def stock_messages(responses: DataFrame) -> DataFrame:
     """One stock message per successful reply whose body is a JSON object.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.functions.exact import exact_mean
 from quotelake.operators.gold import candle_order
 from quotelake.plans.maintain import STOCK_HISTORY, upsert_snapshot
 from quotelake.sources.store import QuoteStore
@@ -37,7 +38,7 @@ def daily_candle_aggregate(changes: DataFrame) -> DataFrame:
         F.max("day_high").alias("candle_high"),
         F.min_by("current_price", "_key").alias("candle_open"),
         F.max_by("current_price", "_key").alias("candle_close"),
-        F.avg("current_price").alias("trend_line"),
+        exact_mean("current_price").alias("trend_line"),
     ).select("symbol", F.to_date(F.col("_day.start")).alias("candle_time"), "candle_low", "candle_high",
              "candle_open", "candle_close", "trend_line")
 

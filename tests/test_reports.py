@@ -6,11 +6,11 @@ import datetime as dt
 import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from quotelake.plans import dashboards, history, reports, stores
+from quotelake.plans import dashboards, history, ingest, reports, stores
 from quotelake.sources import tables
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -56,3 +56,27 @@ def test_treemap_from_the_stored_summary(spark):
     assert got.keys() == want.keys() and want
     for symbol, values in want.items():
         assert got[symbol] == pytest.approx(values, rel=1e-9, abs=1e-9)
+
+
+def test_poll_health(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    usable = set()
+    for messages, price in ((ingest.stock_responses, "c"), (ingest.crypto_responses, "usd")):
+        usable |= {r[0] for r in messages(spark, root).where(f"{price} <> 0 and not isnan({price})").select("response_id").collect()}
+    polls = defaultdict(list)
+    for r in tables.api_responses(spark, root).drop("body").collect():
+        polls[r.feed, r.instrument].append((r.fetched_at, r.response_id, r.status))
+    want = {}
+    for key, rows in polls.items():
+        outage, longest, last, kinds = [], [], None, Counter()
+        for at, response, status in sorted(rows):
+            if response in usable:
+                outage, last = [], at
+                continue
+            kinds["limited" if status == 429 else "error" if status >= 400 else "unusable"] += 1
+            outage = [*outage, at]
+            longest = max(longest, outage, key=len)
+        ends = (longest[0], longest[-1]) if longest else (None, None)
+        want[key] = (len(rows), kinds["limited"], kinds["error"], kinds["unusable"], last, len(longest), *ends)
+    got = {(r.feed, r.instrument): tuple(r)[2:] for r in reports.poll_health(spark, root).collect()}
+    assert got == want and any(r[5] > 1 for r in want.values())
