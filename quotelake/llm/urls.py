@@ -3,12 +3,14 @@
 A host's reputation is its share of bad pages, shrunk towards that of its registered
 domain, which is shrunk towards its suffix, and that towards all pages. How strongly each
 level is shrunk is estimated from the data (an empirical-Bayes beta-binomial model), so a
-host with few pages is judged mostly by its neighbours. A host is blocked when the bad
-share is high even at the lower end of what its pages leave likely.
+host with few pages is judged mostly by its neighbours. A host is blocked when its pages
+leave little doubt that its bad share is high. Whether a page is bad is read from its text
+alone, never from its address.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -21,13 +23,13 @@ from quotelake.llm.scratch import materialize
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "net.au", "org.au", "org.uk")
-#: Words in a host that mark its pages as spam.
-SPAM_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra")
 #: Symbols per character of visible text from which a page counts as bad.
 NOISY_SHARE = 0.03
 BLOCKED_SHARE = 0.3
-#: Standard errors below the mean at which a host's bad share is read (a one-sided 95 % bound).
-BOUND_ERRORS = 1.645
+#: How sure it must be that a host's bad share is above ``BLOCKED_SHARE``. In other words,
+#: the share is read at the 5 % quantile of its posterior beta distribution.
+CERTAINTY = 0.95
+_STEPS = 80
 
 
 def url_part(url: Column, part: int) -> Column:
@@ -46,11 +48,33 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return rule, verdict
 
 
-def page_outcome(host: Column, html: Column) -> Column:
-    """1 for a bad page, else 0: a spam word in its host, or text full of symbols."""
-    spam = host.rlike(rf"(^|[.-])({'|'.join(SPAM_WORDS)})([.-]|$)")
-    text = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", "")
-    return (spam | (F.regexp_count(text, F.lit(r"[#*$%|]")) > NOISY_SHARE * F.length(text))).cast("long")
+def page_outcome(html: Column) -> Column:
+    """1 for a bad page, whose visible text is full of symbols, else 0."""
+    text = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), r"(?s)<script.*?(?:</script>|\z)|<style.*?(?:</style>|\z)|<[^>]*>", "")
+    return (F.regexp_count(text, F.lit(r"[#*$%|]")) > NOISY_SHARE * F.length(text)).cast("long")
+
+
+def chance_above(share: float, a: Column, b: Column) -> Column:
+    """The probability that a value of the beta distribution (a, b) is above ``share``.
+
+    The density is summed over the value's log odds, where it has one smooth peak. Steps
+    are fine around the peak and reach far into both tails.
+    """
+    wide = F.sqrt(1 / a + 1 / b) / 4
+    low, high = (wide + 0.5 / a) / 2, (wide + 0.5 / b) / 2
+    split = math.log(share / (1 - share))
+    log_density = lambda odds: -a * F.greatest(-odds, F.lit(0.0)) - b * F.greatest(odds, F.lit(0.0)) - (a + b) * F.log1p(F.exp(-F.abs(odds)))
+    peak = F.log(a / b)
+
+    def add(sums: Column, k: Column) -> Column:
+        width = F.when(k < 0, low).when(k > 0, high).otherwise((low + high) / 2)
+        odds = peak + k * width
+        mass = width * F.exp(log_density(odds) - log_density(peak))
+        part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (odds - split) / width + 0.5))
+        return F.struct((sums["all"] + mass).alias("all"), (sums["above"] + mass * part).alias("above"))
+
+    start = F.struct(F.lit(0.0).alias("all"), F.lit(0.0).alias("above"))
+    return F.aggregate(F.sequence(F.lit(-_STEPS), F.lit(_STEPS)), start, add, lambda sums: sums["above"] / sums["all"])
 
 
 def _strength(units: DataFrame) -> float:
@@ -66,8 +90,9 @@ def _strength(units: DataFrame) -> float:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, n, bad, bad_share, bad_bound) from one row (host, bad 0/1) per labelled page.
+    """(host, n, bad, bad_share, bad_chance) from one row (host, bad 0/1) per labelled page.
 
+    ``bad_chance`` is the probability that the host's bad share is above ``BLOCKED_SHARE``.
     Rows with a null host or outcome are ignored. Only the few sums that describe a level
     as a whole reach the driver.
     """
@@ -87,9 +112,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffixes = suffixes.select("suffix", shrunk(F.lit(overall), _strength(suffixes)).alias("suffix_share"))
     domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_share"), _strength(domains)).alias("domain_share"))
     weight = _strength(hosts)
-    share = shrunk(F.col("domain_share"), weight)
-    error = F.sqrt(share * (1 - share) / (F.col("n") + weight + 1))
-    return hosts.join(domains, "domain").select("host", "n", "bad", share.alias("bad_share"), (share - BOUND_ERRORS * error).alias("bad_bound"))
+    prior = F.col("domain_share")
+    posteriors = hosts.join(domains, "domain").select("host", "n", "bad", shrunk(prior, weight).alias("bad_share"), (F.col("bad") + weight * prior).alias("a"),
+                                                      (F.col("n") - F.col("bad") + weight * (1 - prior)).alias("b"))
+    return posteriors.withColumn("bad_chance", chance_above(BLOCKED_SHARE, F.col("a"), F.col("b"))).drop("a", "b")
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -100,9 +126,9 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     html is an empty page. Repeated rows count, and are judged, repeatedly.
     """
     rows = pages.select("page_id", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"), "html")
-    known = host_reputation(rows.select("host", page_outcome(F.col("host"), F.col("html")).alias("bad")))
+    known = host_reputation(rows.select("host", page_outcome(F.col("html")).alias("bad")))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    learned = F.when(F.col("bad_bound") > BLOCKED_SHARE, "block").otherwise("allow")
+    learned = F.when(F.col("bad_chance") > CERTAINTY, "block").otherwise("allow")
     return (rows.drop("html").join(known, "host", "left")
             .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "bad_share"))
 

@@ -3,12 +3,16 @@
 ``format("warc")`` writes one archive per task and reads archives by groups of files.
 A record's headers are parsed first: record-type and other header predicates are pushed
 down to the reader, and payloads of unwanted records, or of reads whose schema has no
-payload column, are skipped by a seek instead of being read.
+payload column, are skipped by a seek instead of being read. Archives named ``.warc.gz``,
+with a gzip member for each record, are read too, and written with option ``compression``
+set to ``gzip``.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +41,7 @@ SHORTEST_REVISIT = 100
 _PARTITION_BYTES = 128 * 1024**2
 _BATCH_BYTES = 16 * 1024**2
 _UNFINISHED = ".open"
+_SUFFIXES = (".warc", ".warc.gz")
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
@@ -46,6 +51,11 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _KINDS = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path on it; ``s3a`` and ``s3n`` are Spark's names for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def record_bytes(row: dict, date: str) -> bytes:
     """One record: WARC headers, HTTP headers and, unless it is a revisit, the payload."""
     revisit = row["record_type"] == "revisit"
@@ -114,8 +124,10 @@ class WarcReader(DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[ArchiveFiles]:
-        system, root = fs.FileSystem.from_uri(self.path)
-        found = sorted((f for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.path.endswith(".warc")), key=lambda f: f.path)
+        system, root = file_system(self.path)
+        below = system.get_file_info(root)
+        files = [below] if below.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
+        found = sorted((f for f in files if f.is_file and f.path.endswith(_SUFFIXES)), key=lambda f: f.path)
         groups, size = [], 0
         for file in found:
             if not groups or size + file.size > _PARTITION_BYTES:
@@ -126,11 +138,12 @@ class WarcReader(DataSourceReader):
         return groups or [ArchiveFiles([])]
 
     def read(self, partition: ArchiveFiles) -> Iterator[pa.RecordBatch]:
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = file_system(self.path)
         kinds = pa.schema([(f.name, _KINDS[f.dataType.simpleString()]) for f in self.schema])
         rows, size = [], 0
         for path in partition.paths:
-            with io.BufferedReader(system.open_input_file(path), 1 << 20) as stream:
+            with system.open_input_file(path) as file:
+                stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 20)
                 for row in records(stream, self.wanted, "payload" in kinds.names):
                     rows.append(row)
                     size += 500 + len(row["payload"] or b"")
@@ -143,27 +156,30 @@ class WarcReader(DataSourceReader):
 class WarcWriter(DataSourceArrowWriter):
     """Writes one archive per task; archives appear under their final names on commit."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, compression: str = "none"):
+        if compression not in ("none", "gzip"):
+            raise ValueError(f"archives are written with compression none or gzip, not {compression}")
+        self.path, self.zipped = path, compression == "gzip"
         self.date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenArchive:
-        system, root = fs.FileSystem.from_uri(self.path)
+        system, root = file_system(self.path)
         system.create_dir(root, recursive=True)
-        path = f"{root}/{uuid.uuid4().hex}.warc{_UNFINISHED}"
-        with system.open_output_stream(path) as stream:
+        path = f"{root}/{uuid.uuid4().hex}{_SUFFIXES[self.zipped]}{_UNFINISHED}"
+        with system.open_output_stream(path, compression=None) as stream:
             for batch in iterator:
                 for row in batch.to_pylist():
-                    stream.write(record_bytes(row, self.date))
+                    record = record_bytes(row, self.date)
+                    stream.write(gzip.compress(record, mtime=0) if self.zipped else record)
         return WrittenArchive(path)
 
     def commit(self, messages: list[WrittenArchive | None]) -> None:
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = file_system(self.path)
         for written in filter(None, messages):
             system.move(written.path, written.path.removesuffix(_UNFINISHED))
 
     def abort(self, messages: list[WrittenArchive | None]) -> None:
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = file_system(self.path)
         for written in filter(None, messages):
             system.delete_file(written.path)
 
@@ -184,7 +200,7 @@ class WarcDataSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only ever added to a folder; write with mode append")
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], self.options.get("compression", "none"))
 
 
 def read_archives(spark: SparkSession, path: str, columns: str = SCHEMA) -> DataFrame:
@@ -226,9 +242,10 @@ def urn_page(urn):
     return F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
 
 
-def write_archives(records: DataFrame, path: str) -> None:
+def write_archives(records: DataFrame, path: str, compression: str = "none") -> None:
+    """Add ``records`` to the archives below ``path``, with ``compression`` none or gzip."""
     records.sparkSession.dataSource.register(WarcDataSource)
-    records.write.format("warc").mode("append").save(path)
+    records.write.format("warc").option("compression", compression).mode("append").save(path)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

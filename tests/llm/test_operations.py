@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import math
 import os
 import random
 from collections import defaultdict
+from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -159,11 +163,13 @@ def test_crowded_lines_are_all_linked(spark):
     assert sum(r.text != "" for r in lines.without_repeated_lines(docs).collect()) == 1
 
 
-def test_archives_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_archives_round_trip(spark, scratch_dir, compression):
     same = "<p>" + "é" * 80
     pages = [(1, "http://a.example/\r\nx%0A", "tiny"), (2, None, same), (3, "http://b.example/", same), (4, "c", None), (5, "d", "tiny")]
     path = str(scratch_dir / "archives")
-    warc.write_archives(warc.crawl_records(spark.createDataFrame(pages, "page_id long, url string, html string")), path)
+    warc.write_archives(warc.crawl_records(spark.createDataFrame(pages, "page_id long, url string, html string")), path, compression)
+    assert {p.name.partition(".")[2] for p in Path(path).glob("[!._]*")} == {"warc.gz" if compression == "gzip" else "warc"}
     got = {r.record_id: r for r in warc.read_archives(spark, path).collect()}
     assert len(got) == 5
     for page_id, url, html in pages:
@@ -224,9 +230,41 @@ def test_licenses_without_the_word_license(spark):
     assert [r.labels for r in licenses.license_labels(rows).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_unwanted_payloads_are_skipped():
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.taken += len(data)
+            return data
+
+    rows = [dict.fromkeys(warc.HEADERS) | {"record_id": str(i), "record_type": kind, "payload": b"x" * 5_000} for i, kind in enumerate(("response", "metadata", "response"))]
+    stream = Counted(b"".join(warc.record_bytes(row, "2026-01-01T00:00:00Z") for row in rows))
+    assert [r["record_id"] for r in warc.records(stream, {"record_type": {"metadata"}}, True)] == ["1"]
+    assert stream.taken == 5_000  # one payload of three
+
+
+def test_reputation_comes_from_what_pages_hold(spark):
+    good, bad = "<p>" + "plain words of a page " * 9, "<p>" + "win | now | " * 20
+    pages = [(f"http://{host}.example.com/{i}", bad if i < n_bad else good) for host, n_bad in (("casino", 0), ("garden", 40), ("library", 2)) for i in range(40)]
+    rows = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    got = {(r.host.partition(".")[0], r.verdict) for r in urls.judged_urls(rows, rules=()).collect()}
+    assert got == {("casino", "allow"), ("garden", "block"), ("library", "allow")}
+
+
+def test_chance_above_equals_the_binomial_sum(spark):
+    # For whole a and b, a beta value exceeds x as often as a + b - 1 draws of chance x give fewer than a hits.
+    pairs = [(1, 1), (1, 30), (3, 4), (12, 30), (90, 200), (400, 800), (25, 1)]
+    rows = spark.createDataFrame([(float(a), float(b)) for a, b in pairs], "a double, b double")
+    for a, b, chance in rows.select("a", "b", urls.chance_above(0.3, F.col("a"), F.col("b"))).collect():
+        n = int(a + b) - 1
+        assert chance == pytest.approx(float(sum(math.comb(n, k) * Fraction(3, 10) ** k * Fraction(7, 10) ** (n - k) for k in range(int(a)))), abs=2e-3), (a, b)
+
+
 def test_url_rules_and_reputation(spark):
     cases = {"https://A.Example.net/en/1?x": "allow", "http://x.net/": "block", "http://example.com/de/1": "block", "http://sub.org/fr/": "allow", None: "allow", "no scheme": "allow"}
-    rows = [(i, u, None) for i, u in enumerate(cases)] + [(100 + i, f"http://casino.example.com/en/{i}", "") for i in range(60)]
+    rows = [(i, u, None) for i, u in enumerate(cases)] + [(100 + i, f"http://market.example.com/en/{i}", "win | now | " * 9) for i in range(60)]
     got = {r.page_id: r.verdict for r in urls.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     assert got[100] == "block"
